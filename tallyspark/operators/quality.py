@@ -22,9 +22,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _missing(t: S.Table, col: str) -> Column:
+def _missing(t: S.Table, col: str, empty_is_missing: bool = True) -> Column:
     c = F.col(col)
-    if t.column(col).nonempty:
+    if empty_is_missing and t.column(col).nonempty:
         return c.isNull() | (c == F.lit(""))
     return c.isNull()
 
@@ -47,11 +47,15 @@ REQUIRED = {
 UNIQUE = {"accounts": ("AccountName",), "categories": ("CategoryName",), "budget": ("CategoryID",)}
 
 
-def missing_columns(df: DataFrame, table: str, columns=None) -> Column:
-    """Array of the required columns that are missing in the row (empty when none)."""
+def missing_columns(df: DataFrame, table: str, columns=None, empty_is_missing: bool = True) -> Column:
+    """Array of the required columns that are missing in the row (empty when none).
+
+    With ``empty_is_missing``, '' also counts as missing in the columns that
+    must be non-empty (goal names, revenue sources); otherwise only NULL does.
+    """
     t = S.table(table)
     cols = columns if columns is not None else REQUIRED.get(t.name, tuple(t.required))
-    return F.array_compact(F.array(*[F.when(_missing(t, c), F.lit(c)) for c in cols]))
+    return F.array_compact(F.array(*[F.when(_missing(t, c, empty_is_missing), F.lit(c)) for c in cols]))
 
 
 def check_required(tables: dict[str, DataFrame]) -> DataFrame:
@@ -64,9 +68,10 @@ def check_required(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(out)
 
 
-def split_required(df: DataFrame, table: str, columns=None) -> tuple[DataFrame, DataFrame]:
+def split_required(df: DataFrame, table: str, columns=None,
+                   empty_is_missing: bool = True) -> tuple[DataFrame, DataFrame]:
     """(valid rows, rejected rows with a Missing array)."""
-    m = missing_columns(df, table, columns)
+    m = missing_columns(df, table, columns, empty_is_missing)
     tagged = df.withColumn("_missing", m)
     valid = tagged.where(F.size("_missing") == 0).drop("_missing")
     rejected = tagged.where(F.size("_missing") > 0).withColumnRenamed("_missing", "Missing")
