@@ -4,9 +4,14 @@ A global ``row_number()`` window with no partition moves every row into one
 task. Instead, rows are range-partitioned on the order keys and sorted
 within each partition; each partition's row count (one number per
 partition) gives its offset, and a row's ordinal is its partition's offset
-plus its index inside the partition. The numbered input is checkpointed to
-the shared checkpoint folder first so both passes see the same rows even if
-an executor is lost and a stage is recomputed.
+plus its index inside the partition.
+
+The counts and the numbering are two uses of the same range-partitioned
+rows. Spark would plan them as two shuffles (the count side is column-pruned,
+so the exchange is not reused) whose sampled range bounds can differ when the
+input order is not fixed, so the partitioned rows are checkpointed to the
+shared checkpoint folder first: both uses then read identical partitions,
+and a lost executor cannot change them.
 """
 
 from __future__ import annotations

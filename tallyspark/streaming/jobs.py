@@ -87,14 +87,11 @@ def latest_monthly_actuals(spark: SparkSession, sink: str) -> DataFrame:
     return snaps.where(F.col("batch") == last).drop("batch")
 
 
-# Latest change wins: later ChangedAt, then larger UpdateID.
-_ORDER = F.struct("ChangedAt", "UpdateID")
-
-
 def daily_latest(updates: DataFrame) -> DataFrame:
     """(AccountID, Day, ChangedAt, UpdateID, Balance) of the latest change per account and UTC day."""
     return (updates.groupBy("AccountID", utc_date("ChangedAt").alias("Day"))
-            .agg(F.max_by(F.struct("ChangedAt", "UpdateID", "Balance"), _ORDER).alias("w"))
+            # Latest change wins: later ChangedAt, then larger UpdateID.
+            .agg(F.max_by(F.struct("ChangedAt", "UpdateID", "Balance"), F.struct("ChangedAt", "UpdateID")).alias("w"))
             .select("AccountID", "Day", "w.ChangedAt", "w.UpdateID", "w.Balance"))
 
 
