@@ -38,3 +38,14 @@ def test_balance_history_is_oldest_first(spark, sf001):
     want = rows_of_sql(duck(sf001), P.ACCOUNT_BALANCE_HISTORY_SQL)
     assert [r[0] for r in got] == sorted(r[0] for r in got)
     assert_same_rows(got, want)
+
+
+def test_sql_query_matches_sql(spark, sf001):
+    from tallyspark.plans import sql as Q
+
+    assert_same_rows(rows_of_spark(Q.sql_query(spark, sf001)), rows_of_sql(duck(sf001), Q.SQL_QUERY_SQL))
+    one = Q.sql_query(spark, sf001, "SELECT * FROM Accounts WHERE AccountID = :id", {"id": 1}).collect()
+    assert len(one) <= 1
+    import pytest
+    with pytest.raises(ValueError):
+        Q.sql_query(spark, sf001, "DROP TABLE accounts")
