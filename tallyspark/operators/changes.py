@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
-from tallyspark.functions.allocations import allocation_check, normalized_allocations
+from tallyspark.functions.allocations import MAP_COL, allocation_check, normalized_allocations, with_allocation_map
 from tallyspark.functions.money import parse_number
 from tallyspark.operators.ordering import assign_ids, max_id
 from tallyspark.operators.quality import REQUIRED, UNIQUE, missing_columns
@@ -208,12 +208,13 @@ def intake_revenue(revenue: DataFrame, batch: DataFrame, order_col: str) -> Chan
     with Allocations rewritten to the numeric entries above 0 ('{}' if none).
     """
     chk = allocation_check("Allocations")
-    tagged = batch.withColumn("_alloc_ok", chk["Valid"]).withColumn("_alloc_reason", chk["Reason"])
+    tagged = (with_allocation_map(batch).withColumn("_alloc_ok", chk["Valid"])
+              .withColumn("_alloc_reason", chk["Reason"]))
     bad_alloc = tagged.where(~F.col("_alloc_ok")).select(
         order_col, F.concat(F.lit("allocation:"), F.col("_alloc_reason")).alias("Reason"))
     ok = (tagged.where(F.col("_alloc_ok"))
-          .withColumn("Allocations", normalized_allocations("Allocations"))
-          .drop("_alloc_ok", "_alloc_reason"))
+          .withColumn("Allocations", normalized_allocations())
+          .drop("_alloc_ok", "_alloc_reason", MAP_COL))
     change = append_rows(revenue, ok, "revenue", order_col)
     rejected = change.rejected.select(order_col, "Reason").unionByName(bad_alloc)
     return Change(change.accepted, change.table, batch.join(rejected, order_col))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
-from tallyspark.functions.allocations import allocation_check, positive_entries
+from tallyspark.functions.allocations import MAP_COL, allocation_check, with_allocation_map
+from tallyspark.functions.money import parse_number
 from tallyspark.operators.reports import debt_accounts
 
 M = S.MONEY
@@ -20,11 +21,16 @@ def allocate_revenue(revenue: DataFrame, accounts: DataFrame) -> DataFrame:
     Credits are summed per account (a partial aggregate, so a shared account
     collapses map-side) before meeting the accounts table.
     """
-    valid = revenue.where(allocation_check("Allocations")["Valid"]).select("RevenueID", "Amount", "Allocations")
-    entries = positive_entries(valid).where(F.col("AccountKey").rlike(r"^(0|[1-9][0-9]*)$"))
-    credits = (entries.join(valid.select("RevenueID", "Amount"), "RevenueID")
-               .select(F.col("AccountKey").try_cast("bigint").alias("AccountID"),
-                       F.round(F.col("Amount") * F.col("Value") / 100, 2).alias("Credit")))
+    parsed = with_allocation_map(revenue.select("RevenueID", "Amount", "Allocations"))
+    # The validity test sits inside the generator (an invalid row explodes to
+    # nothing) rather than in a Filter, which the optimizer would push below
+    # the parse and so evaluate the JSON parse once more per reference.
+    valid_map = F.when(allocation_check("Allocations")["Valid"], F.col(MAP_COL))
+    entries = (parsed.select("Amount", F.explode(valid_map).alias("AccountKey", "_v"))
+               .select("Amount", "AccountKey", parse_number("_v", "decimal(20,8)").alias("Value"))
+               .where((F.col("Value") > 0) & F.col("AccountKey").rlike(r"^(0|[1-9][0-9]*)$")))
+    credits = entries.select(F.col("AccountKey").try_cast("bigint").alias("AccountID"),
+                             F.round(F.col("Amount") * F.col("Value") / 100, 2).alias("Credit"))
     per_account = credits.groupBy("AccountID").agg(F.sum("Credit").cast(M).alias("Credited"))
     return (per_account.join(accounts.select("AccountID", "Balance"), "AccountID")
             .select("AccountID", "Credited", (F.col("Balance") + F.col("Credited")).cast(M).alias("NewBalance")))
