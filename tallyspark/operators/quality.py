@@ -141,6 +141,29 @@ def dangling(df: DataFrame, t: S.Table, col: str, target: DataFrame, target_key:
                     F.lit("reference").alias("Reason")))
 
 
+def dangling_references(df: DataFrame, t: S.Table, refs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows whose non-NULL reference columns point to nothing, for several columns in two passes.
+
+    Pass one takes the distinct (column, ID) pairs of every reference column
+    in a single scan (partial aggregation, so a hot ID costs one row per
+    task) and anti-joins each column's IDs with its target. Pass two scans
+    the rows once, marks the failing columns against those missing IDs and
+    emits one row per failure.
+    """
+    cols = list(refs)
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_id")) for c in cols]))
+                      .alias("_p")).select("_p._col", "_p._id").where(F.col("_id").isNotNull()).distinct()
+    targets = _union([target.select(F.lit(c).alias("_col"), F.col(key).alias("_id"))
+                      for c, (target, key) in refs.items()])
+    missing = pairs.join(targets, ["_col", "_id"], "left_anti")
+    rows = df.select(t.key, F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_id"))
+                                                 for c in cols])).alias("_p")).select(t.key, "_p._col", "_p._id")
+    return (rows.join(missing, ["_col", "_id"], "left_semi")
+            .select(F.lit(t.ledger_name).alias("Table"), F.col(t.key).alias("RecordID"),
+                    F.col("_col").alias("Column"), F.col("_id").cast("string").alias("Value"),
+                    F.lit("reference").alias("Reason")))
+
+
 def check_domains(accounts: DataFrame, payments: DataFrame, budget: DataFrame,
                   categories: DataFrame) -> DataFrame:
     """(Table, RecordID, Column, Value, Reason) for off-list values and dangling references."""
@@ -148,9 +171,9 @@ def check_domains(accounts: DataFrame, payments: DataFrame, budget: DataFrame,
     return _union([
         _domain_failures(accounts, A, "AccountType", S.ACCOUNT_TYPES, allow_null=False),
         _domain_failures(accounts, A, "Status", S.ACCOUNT_STATUSES, allow_null=True),
-        dangling(payments, P, "SourceAccountID", accounts, "AccountID"),
-        dangling(payments, P, "DestinationAccountID", accounts, "AccountID"),
-        dangling(payments, P, "CategoryID", categories, "CategoryID"),
+        dangling_references(payments, P, {"SourceAccountID": (accounts, "AccountID"),
+                                          "DestinationAccountID": (accounts, "AccountID"),
+                                          "CategoryID": (categories, "CategoryID")}),
         dangling(budget, B, "CategoryID", categories, "CategoryID"),
     ])
 
