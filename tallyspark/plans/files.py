@@ -28,16 +28,24 @@ def import_csv_folder(store: LedgerStore, folder: str) -> DataFrame:
 
     Tables without a file stay unchanged; a header-only file empties its
     table. Rejected rows go to ``quarantine_import`` with table, record and
-    reason. All replaced tables publish together as one version.
+    reason. All replaced tables publish together as one version. The report
+    counts what was written: every row read is either loaded or rejected.
     """
-    loaded = CSV.import_folder(store.spark, folder)
+    spark = store.spark
+    loaded = CSV.import_folder(spark, folder)
     if not loaded:
-        return store.spark.createDataFrame([], "Table string, RowsRead bigint, RowsLoaded bigint, RowsRejected bigint")
+        return spark.createDataFrame([], "Table string, RowsRead bigint, RowsLoaded bigint, RowsRejected bigint")
     quarantine = reduce(lambda a, b: a.unionByName(b), [ld.rejected for ld in loaded.values()])
-    tables = {name: ld.rows for name, ld in loaded.items()}
-    report = CSV.import_report(loaded)
-    store.publish({**tables, "quarantine_import": quarantine, "import_report": report})
-    return store.read("import_report")
+    store.publish({**{name: ld.rows for name, ld in loaded.items()}, "quarantine_import": quarantine})
+    CSV.release(loaded)
+    rejected = store.read("quarantine_import").groupBy("Table").agg(F.count(F.lit(1)).alias("RowsRejected"))
+    written = reduce(lambda a, b: a.unionByName(b), [
+        store.read(name).agg(F.count(F.lit(1)).alias("RowsLoaded"))
+        .select(F.lit(S.table(name).ledger_name).alias("Table"), "RowsLoaded") for name in loaded])
+    report = (written.join(rejected, "Table", "left")
+              .withColumn("RowsRejected", F.coalesce("RowsRejected", F.lit(0)).cast("long")))
+    return report.select("Table", (F.col("RowsLoaded") + F.col("RowsRejected")).alias("RowsRead"),
+                         "RowsLoaded", "RowsRejected")
 
 
 def _read_or_none(store: LedgerStore, name: str) -> DataFrame | None:

@@ -71,3 +71,19 @@ def payment_stream_ingest(spark: SparkSession, ledger_dir: str, work_root: str |
     J.payment_ingest_queries(_payments(spark, ledger_dir, max_files_per_trigger), t["accounts"], t["categories"],
                              f"{work_root}/payments", f"{work_root}/quarantine", f"{work_root}/checkpoint")
     return spark.read.parquet(f"{work_root}/payments")
+
+
+PAYMENT_STREAM_INGEST_SQL = """
+SELECT p.* FROM payments p
+WHERE p.Amount IS NOT NULL AND p.PaymentDate IS NOT NULL AND p.SourceAccountID IS NOT NULL
+  AND p.CategoryID IS NOT NULL
+  AND p.SourceAccountID IN (SELECT AccountID FROM accounts)
+  AND (p.DestinationAccountID IS NULL OR p.DestinationAccountID IN (SELECT AccountID FROM accounts))
+  AND p.CategoryID IN (SELECT CategoryID FROM categories)
+"""
+
+STREAM_BALANCE_SNAPSHOTS_SQL = """
+SELECT AccountID, CAST(ChangedAt AT TIME ZONE 'UTC' AS DATE) AS Day,
+       arg_max(Balance, (ChangedAt, UpdateID)) AS Balance, max_by(UpdateID, (ChangedAt, UpdateID)) AS UpdateID
+FROM balance_updates GROUP BY ALL
+"""

@@ -35,11 +35,7 @@ def _split_into_files(src: str, table: str, parts: int) -> str:
     return folder
 
 
-BALANCE_SNAPSHOT_SQL = """
-SELECT AccountID, CAST(ChangedAt AT TIME ZONE 'UTC' AS DATE) AS Day,
-       arg_max(Balance, (ChangedAt, UpdateID)) AS Balance, max_by(UpdateID, (ChangedAt, UpdateID)) AS UpdateID
-FROM balance_updates GROUP BY ALL
-"""
+BALANCE_SNAPSHOT_SQL = ST.STREAM_BALANCE_SNAPSHOTS_SQL
 
 
 def test_balance_snapshots_restart(spark, sf001):
@@ -85,6 +81,7 @@ def test_payment_ingest_restart_exactly_once(spark, sf001):
     assert ingested.count() == ingested.select("PaymentID").distinct().count()
     want = J.classify_payments(read_table(spark, sf001, "payments"), t["accounts"], t["categories"])
     assert_same_rows(rows_of_spark(ingested), rows_of_spark(want.where("Reason IS NULL").drop("Reason")))
+    assert_same_rows(rows_of_spark(ingested), rows_of_sql(duck(sf001), ST.PAYMENT_STREAM_INGEST_SQL))
     quarantine = spark.read.parquet(f"{work}/quarantine")
     assert quarantine.count() + ingested.count() == read_table(spark, sf001, "payments").count()
 
