@@ -221,3 +221,35 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("IsEmpty", F.col("Rows") == 0)
+
+
+def spending_by_account_type(payments: DataFrame, accounts: DataFrame, categories: DataFrame,
+                             names=None) -> DataFrame:
+    """(Month, AccountType, Category, Actual): monthly budget-category spending by the paying account's type.
+
+    Payments are first summed per (month, source account, category): the
+    partial aggregate collapses a hot source account inside each map task, so
+    the join to accounts sees one row per account, month and category.
+    """
+    per_source = (payments.groupBy(month_start("PaymentDate").alias("Month"), "SourceAccountID", "CategoryID")
+                  .agg(F.sum("Amount").alias("_amt")))
+    typed = per_source.join(accounts.select(F.col("AccountID").alias("SourceAccountID"), "AccountType"),
+                            "SourceAccountID")
+    cats = budget_categories(categories, names).withColumnRenamed("CategoryName", "Category")
+    return (typed.join(cats, "CategoryID")
+            .groupBy("Month", "AccountType", "Category").agg(F.sum("_amt").cast(M).alias("Actual")))
+
+
+def category_name_audit(categories: DataFrame) -> DataFrame:
+    """Categories whose names collide once case and surrounding white space are ignored.
+
+    One row per category in a colliding group: CategoryID, CategoryName,
+    NormalizedName, GroupSize and KeptID (the lowest CategoryID of the group).
+    """
+    norm = F.lower(F.regexp_replace("CategoryName", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    named = categories.select("CategoryID", "CategoryName", norm.alias("NormalizedName"))
+    groups = (named.groupBy("NormalizedName")
+              .agg(F.count(F.lit(1)).alias("GroupSize"), F.min("CategoryID").alias("KeptID"))
+              .where(F.col("GroupSize") > 1))
+    return named.join(groups, "NormalizedName").select("CategoryID", "CategoryName", "NormalizedName",
+                                                       F.col("GroupSize").cast("int"), "KeptID")

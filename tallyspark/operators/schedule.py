@@ -78,3 +78,25 @@ def calendar_grid(events: DataFrame, year: int, month: int, today: dt.date) -> D
              .withColumn("AccountName", F.lit(None).cast("string")))
     cols = ["Date", "WeekRow", "Weekday", "IsToday", "EventKind", "AccountName"]
     return with_events.select(*cols).unionByName(empty.select(*cols))
+
+
+def upcoming_items_by_account(debts: DataFrame, bills: DataFrame, accounts: DataFrame, as_of: dt.date,
+                              k: int = 3) -> DataFrame:
+    """The first ``k`` items due per account, ordered as in ``upcoming_items``.
+
+    The per-account rank is a window limited to k rows per group, which
+    Spark plans as a per-partition group limit before the shuffle, so an
+    account with many detail rows sends at most k rows per task.
+    """
+    names = accounts.select("AccountID", F.col("AccountName").alias("Item"))
+    debt_items = (debts.where(F.col("DueDate").isNotNull() & (F.col("DueDate") >= F.lit(as_of)))
+                  .join(names, "AccountID")
+                  .select("AccountID", F.date_format("DueDate", "yyyy-MM-dd").alias("Date"), "Item",
+                          F.col("MinimumPayment").alias("Amount")))
+    bill_items = (bills.join(names, "AccountID")
+                  .select("AccountID", bill_due_text("DueDate", as_of.year, as_of.month).alias("Date"), "Item",
+                          F.col("EstimatedAmount").alias("Amount")))
+    order = [F.col("Date").asc_nulls_first(), F.col("Amount").asc_nulls_first()]
+    rank = F.row_number().over(Window.partitionBy("AccountID").orderBy(*order))
+    return (debt_items.unionByName(bill_items).withColumn("Position", rank.cast("int"))
+            .where(F.col("Position") <= k).select("AccountID", "Position", "Date", "Item", "Amount"))

@@ -247,3 +247,30 @@ TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 TABLE_SCAN_SQL = "SELECT * FROM payments"
 
+
+
+def spending_by_account_type(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    t = _ledger(spark, ledger_dir, "payments", "accounts", "categories")
+    return R.spending_by_account_type(t["payments"], t["accounts"], t["categories"])
+
+
+def category_name_audit(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return R.category_name_audit(_ledger(spark, ledger_dir, "categories")["categories"])
+
+
+SPENDING_BY_ACCOUNT_TYPE_SQL = f"""
+SELECT CAST(date_trunc('month', p.PaymentDate) AS DATE) AS Month, a.AccountType, c.CategoryName AS Category,
+       CAST(sum(p.Amount) AS DECIMAL(18,2)) AS Actual
+FROM payments p JOIN accounts a ON a.AccountID = p.SourceAccountID JOIN categories c USING (CategoryID)
+WHERE c.CategoryName IN {_BUDGET_NAMES_SQL}
+GROUP BY ALL
+"""
+
+CATEGORY_NAME_AUDIT_SQL = r"""
+WITH n AS (SELECT CategoryID, CategoryName,
+                  lower(regexp_replace(CategoryName, '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{85}]+|[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{85}]+$', '', 'g')) AS NormalizedName
+           FROM categories),
+g AS (SELECT NormalizedName, count(*) AS GroupSize, min(CategoryID) AS KeptID FROM n GROUP BY 1 HAVING count(*) > 1)
+SELECT n.CategoryID, n.CategoryName, n.NormalizedName, CAST(g.GroupSize AS INTEGER) AS GroupSize, g.KeptID
+FROM n JOIN g USING (NormalizedName)
+"""

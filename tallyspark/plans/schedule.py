@@ -66,3 +66,24 @@ SELECT d.Date,
        ev.Kind AS EventKind, ev.AccountName
 FROM days d LEFT JOIN ev ON ev.Day = day(d.Date)
 """
+
+
+def upcoming_items_by_account(spark: SparkSession, ledger_dir: str, as_of: dt.date = dt.date(2025, 6, 15),
+                              k: int = 3) -> DataFrame:
+    t = _ledger(spark, ledger_dir)
+    return O.upcoming_items_by_account(t["debts"], t["bills"], t["accounts"], as_of, k)
+
+
+UPCOMING_ITEMS_BY_ACCOUNT_SQL = """
+WITH c AS (
+  SELECT d.AccountID, strftime(d.DueDate, '%Y-%m-%d') AS Date, a.AccountName AS Item, d.MinimumPayment AS Amount
+  FROM debts d JOIN accounts a USING (AccountID)
+  WHERE d.DueDate IS NOT NULL AND d.DueDate >= DATE '2025-06-15'
+  UNION ALL
+  SELECT b.AccountID, '2025-06-' || right('00' || CAST(b.DueDate AS VARCHAR), 2), a.AccountName, b.EstimatedAmount
+  FROM bills b JOIN accounts a USING (AccountID)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY AccountID ORDER BY Date COLLATE "C" NULLS FIRST,
+                                                                    Amount NULLS FIRST) AS INTEGER) AS Position
+      FROM c)
+SELECT AccountID, Position, Date, Item, Amount FROM r WHERE Position <= 3
+"""

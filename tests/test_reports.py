@@ -23,6 +23,8 @@ CASES = [
     (P.debt_details, P.DEBT_DETAILS_SQL),
     (P.bill_details, P.BILL_DETAILS_SQL),
     (P.table_counts, P.TABLE_COUNTS_SQL),
+    (P.spending_by_account_type, P.SPENDING_BY_ACCOUNT_TYPE_SQL),
+    (P.category_name_audit, P.CATEGORY_NAME_AUDIT_SQL),
 ]
 
 
