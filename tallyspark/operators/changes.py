@@ -109,12 +109,13 @@ def upsert_budgets(budget: DataFrame, entries: DataFrame) -> DataFrame:
     return updated.unionByName(new)
 
 
-def merge_balances(history: DataFrame, latest: DataFrame, day_col: str = "Day") -> DataFrame:
+def merge_balances(history: DataFrame, latest: DataFrame, day_col: str = "Day", id_floor=None) -> DataFrame:
     """Upsert (AccountID, Day, Balance) into balance history.
 
     Every history row with that account and DateRecorded = Day keeps its
     HistoryID and takes the balance; pairs without a row get one new row with
-    an ID above the previous maximum. All other rows pass through unchanged.
+    an ID above the previous maximum (``id_floor`` when ``history`` is only
+    part of the table). All other rows pass through unchanged.
     """
     upd = latest.select("AccountID", F.col(day_col).alias("DateRecorded"),
                         F.col("Balance").alias("_new"), F.lit(True).alias("_hit"))
@@ -122,16 +123,21 @@ def merge_balances(history: DataFrame, latest: DataFrame, day_col: str = "Day")
     kept = touched.select("HistoryID", "AccountID", "DateRecorded",
                           F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("Balance")).cast(S.MONEY).alias("Balance"))
     fresh = upd.join(history.select("AccountID", "DateRecorded"), ["AccountID", "DateRecorded"], "left_anti")
-    fresh = assign_ids(fresh, ["AccountID", "DateRecorded"], "HistoryID", max_id(history, "HistoryID"))
+    floor = max_id(history, "HistoryID") if id_floor is None else id_floor
+    fresh = assign_ids(fresh, ["AccountID", "DateRecorded"], "HistoryID", floor)
     fresh = fresh.select("HistoryID", "AccountID", "DateRecorded", F.col("_new").cast(S.MONEY).alias("Balance"))
     return kept.unionByName(fresh)
 
 
+def active_balances(accounts: DataFrame, day: dt.date) -> DataFrame:
+    """(AccountID, Day, Balance) for every account whose Status is exactly 'Active'."""
+    return (accounts.where(F.col("Status") == F.lit("Active"))
+            .select("AccountID", F.lit(day).alias("Day"), "Balance"))
+
+
 def snapshot_balances(history: DataFrame, accounts: DataFrame, day: dt.date) -> DataFrame:
     """Record every exactly-'Active' account's balance for ``day``; idempotent within the day."""
-    active = (accounts.where(F.col("Status") == F.lit("Active"))
-              .select("AccountID", F.lit(day).alias("Day"), "Balance"))
-    return merge_balances(history, active)
+    return merge_balances(history, active_balances(accounts, day))
 
 
 def replace_goal_links(links: DataFrame, goals: DataFrame, new_links: DataFrame) -> DataFrame:

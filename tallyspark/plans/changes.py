@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import changes as C
 from tallyspark.session import configure, run_dir
@@ -31,9 +32,9 @@ def record_daily_balances(spark: SparkSession, ledger_dir: str, day: dt.date = d
 
 
 def snapshot_day(store: LedgerStore, day: dt.date) -> DataFrame:
-    new = C.snapshot_balances(store.read("balance_history"), store.read("accounts"), day)
-    store.publish({"balance_history": new})
-    return store.read("balance_history")
+    """Record each Active account's balance for ``day``, rewriting only that month of history."""
+    active = C.active_balances(store.read("accounts"), day)
+    return upsert_history(store, active, [day.strftime("%Y-%m")])
 
 
 def append_records(store: LedgerStore, table: str, batch: DataFrame, order_col: str) -> DataFrame:
@@ -93,3 +94,32 @@ def resolve_payment_categories(store: LedgerStore, batch: DataFrame) -> DataFram
     resolved, unmatched = C.resolve_category_names(batch, store.read("categories"))
     store.publish({"resolved_payments": resolved, "quarantine_payment_categories": unmatched})
     return store.read("resolved_payments")
+
+
+# Balance history is stored in monthly parts, so recording a day rewrites
+# only that day's month and carries every other month over unwritten.
+HISTORY_PART = "_month"
+
+
+def _month_text(col):
+    return F.date_format(F.trunc(col, "month"), "yyyy-MM")
+
+
+def upsert_history(store: LedgerStore, latest: DataFrame, months: list[str]) -> DataFrame:
+    """Merge (AccountID, Day, Balance) rows falling in ``months`` into balance history.
+
+    Only the named months are read and rewritten; new HistoryIDs continue
+    after the largest ID of the whole table. The first call on a table that
+    is not yet stored in parts writes every month once.
+    """
+    full = store.read("balance_history")
+    floor = full.select(F.coalesce(F.max("HistoryID"), F.lit(0)).cast("long")).scalar()
+    if store.is_partitioned("balance_history"):
+        touched = store.read("balance_history", months)
+        merged = C.merge_balances(touched, latest, id_floor=floor)
+        rows, replaced = merged, months
+    else:
+        rows, replaced = C.merge_balances(full, latest, id_floor=floor), None
+    rows = rows.withColumn(HISTORY_PART, _month_text("DateRecorded"))
+    store.publish({}, partitioned={"balance_history": (rows, HISTORY_PART, replaced or [])})
+    return store.read("balance_history")

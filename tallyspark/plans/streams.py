@@ -8,9 +8,10 @@ the figures as they stand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import reports as R
-from tallyspark.operators.changes import merge_balances
+from tallyspark.plans.changes import upsert_history
 from tallyspark.session import configure, run_dir
 from tallyspark.sources.parquet import read_ledger, read_table
 from tallyspark.sources.store import LedgerStore
@@ -58,7 +59,9 @@ def stream_balance_snapshots(spark: SparkSession, ledger_dir: str, work_root: st
     J.balance_snapshot_query(updates, f"{work_root}/daily", f"{work_root}/checkpoint")
     latest = J.latest_balances(spark, f"{work_root}/daily")
     store = LedgerStore(spark, f"{work_root}/store", base=ledger_dir)
-    store.publish({"balance_history": merge_balances(store.read("balance_history"), latest)})
+    # The months touched are bounded by the calendar, so listing them is small.
+    months = [r[0] for r in latest.select(F.date_format("Day", "yyyy-MM")).distinct().collect()]
+    upsert_history(store, latest, months)
     return latest
 
 

@@ -15,13 +15,14 @@ The store assumes one writer at a time per root.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schema as S
 
-LOG_SCHEMA = "version long, table string, path string"
+LOG_SCHEMA = "version long, table string, path string, part string"
 
 
 class LedgerStore:
@@ -34,56 +35,101 @@ class LedgerStore:
     def log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def _log(self) -> list[tuple[int, str, str]]:
+    def _log(self) -> list[tuple[int, str, str, str | None]]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
         except AnalysisException:
             return []
-        return [(r.version, r.table, r.path) for r in rows]
+        return [(r.version, r.table, r.path, r.part) for r in rows]
 
     def version(self) -> int:
-        return max((v for v, _, _ in self._log()), default=0)
-
-    def current(self) -> dict[str, str]:
-        """Table name -> folder of its latest published version."""
-        latest: dict[str, tuple[int, str]] = {}
-        for v, t, p in self._log():
-            if t not in latest or v > latest[t][0]:
-                latest[t] = (v, p)
-        return {t: p for t, (_, p) in latest.items()}
+        return max((v for v, _, _, _ in self._log()), default=0)
+
+    def layout(self) -> dict[str, dict[str | None, str]]:
+        """Table name -> {part: folder} of its latest version (part None for an unpartitioned table)."""
+        log = self._log()
+        latest: dict[str, int] = {}
+        for v, t, _, _ in log:
+            latest[t] = max(v, latest.get(t, 0))
+        out: dict[str, dict[str | None, str]] = {}
+        for v, t, p, part in log:
+            if v == latest[t]:
+                out.setdefault(t, {})[part] = p
+        return out
+
+    def current(self) -> dict[str, list[str]]:
+        """Table name -> folders holding its latest version."""
+        return {t: list(parts.values()) for t, parts in self.layout().items()}
 
     def has(self, name: str) -> bool:
         return name in self.current()
 
-    def read(self, name: str) -> DataFrame:
-        """The latest version of a table, with its declared schema when it is a ledger table."""
-        path = self.current().get(name)
+    def is_partitioned(self, name: str) -> bool:
+        parts = self.layout().get(name, {})
+        return bool(parts) and None not in parts
+
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The latest version of a table (or only some of its parts), with its declared schema."""
+        layout = self.layout().get(name)
         declared = S.TABLES.get(name)
-        if path is None:
+        if layout is None:
             if self.base is None or declared is None:
                 raise KeyError(f"store has no table {name!r}")
-            path = f"{self.base}/{name}.parquet"
+            paths = [f"{self.base}/{name}.parquet"]
+        elif parts is not None and None not in layout:
+            paths = [layout[p] for p in parts if p in layout]
+        else:
+            paths = list(layout.values())
+        if not paths:
+            if declared is None:
+                raise KeyError(f"store has no rows for {name!r} in parts {parts}")
+            return self.spark.createDataFrame([], declared.struct)
         reader = self.spark.read
-        if declared is not None and path.endswith(".parquet"):
+        if declared is not None:
             reader = reader.schema(declared.struct)
-        return reader.parquet(path)
+        df = reader.parquet(*paths)
+        return df.select(*declared.column_names) if declared is not None else df
 
-    def publish(self, tables: dict[str, DataFrame]) -> int:
-        """Write every table to a new folder, then publish them together as one version."""
+    def publish(self, tables: dict[str, DataFrame], partitioned: dict | None = None) -> int:
+        """Write tables to new folders, then publish them together as one version.
+
+        ``partitioned`` maps a table name to (rows, part column, replaced
+        parts): ``rows`` are the complete new rows of the replaced parts, keyed
+        by the text ``part column``; every other part of the table's current
+        version is carried into the new version by reference, unwritten.
+        """
         version = self.version() + 1
         token = uuid.uuid4().hex[:12]
         rows = []
         for name, df in tables.items():
             path = f"{self.root}/{name}/v{version:06d}-{token}"
             df.write.mode("errorifexists").parquet(path)
-            rows.append((version, name, path))
+            rows.append((version, name, path, None))
+        for name, (df, part_col, replaced) in (partitioned or {}).items():
+            path = f"{self.root}/{name}/v{version:06d}-{token}"
+            df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+            written = self._written_parts(path, part_col)
+            keep = {p: f for p, f in self.layout().get(name, {}).items()
+                    if p is not None and p not in set(replaced)}
+            for part in sorted(written):
+                rows.append((version, name, f"{path}/{part_col}={part}", part))
+            rows.extend((version, name, f, p) for p, f in sorted(keep.items()) if p not in written)
         log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
         log.write.mode("append").json(self.log_path)
         return version
 
+    def _written_parts(self, path: str, part_col: str) -> set[str]:
+        """The part values a partitioned write produced, from its file listing (no job runs)."""
+        try:
+            files = self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:
+            return set()
+        marker = f"/{part_col}="
+        return {unquote(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
+
     def versions(self) -> DataFrame:
         """The version log as a DataFrame."""
-        return self.spark.createDataFrame(self._log(), LOG_SCHEMA).orderBy("version", "table")
+        return self.spark.createDataFrame(self._log(), LOG_SCHEMA).orderBy("version", "table", "part")
 
 
 def read_or_empty(spark: SparkSession, store: LedgerStore, name: str) -> DataFrame:
