@@ -69,7 +69,7 @@ class LedgerStore:
         return bool(parts) and None not in parts
 
     def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
-        """The latest version of a table (or only some of its parts), with its declared schema."""
+        """The latest version of a table, or only some of its parts."""
         layout = self.layout().get(name)
         declared = S.TABLES.get(name)
         if layout is None:
@@ -84,11 +84,11 @@ class LedgerStore:
             if declared is None:
                 raise KeyError(f"store has no rows for {name!r} in parts {parts}")
             return self.spark.createDataFrame([], declared.struct)
-        reader = self.spark.read
-        if declared is not None:
-            reader = reader.schema(declared.struct)
-        df = reader.parquet(*paths)
-        return df.select(*declared.column_names) if declared is not None else df
+        if layout is None:
+            # Base tables are read with their declared schema; versions this
+            # store wrote are read as written (schema evolution may add columns).
+            return self.spark.read.schema(declared.struct).parquet(*paths).select(*declared.column_names)
+        return self.spark.read.parquet(*paths)
 
     def publish(self, tables: dict[str, DataFrame], partitioned: dict | None = None) -> int:
         """Write tables to new folders, then publish them together as one version.
