@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 from tallyspark.functions.allocations import MAP_COL, allocation_check, with_allocation_map
-from tallyspark.functions.money import parse_number
 from tallyspark.operators.reports import debt_accounts
 
 M = S.MONEY
@@ -27,7 +26,7 @@ def allocate_revenue(revenue: DataFrame, accounts: DataFrame) -> DataFrame:
     # the parse and so evaluate the JSON parse once more per reference.
     valid_map = F.when(allocation_check("Allocations")["Valid"], F.col(MAP_COL))
     entries = (parsed.select("Amount", F.explode(valid_map).alias("AccountKey", "_v"))
-               .select("Amount", "AccountKey", parse_number("_v", "decimal(20,8)").alias("Value"))
+               .select("Amount", "AccountKey", F.col("_v.num").alias("Value"))
                .where((F.col("Value") > 0) & F.col("AccountKey").rlike(r"^(0|[1-9][0-9]*)$")))
     credits = entries.select(F.col("AccountKey").try_cast("bigint").alias("AccountID"),
                              F.round(F.col("Amount") * F.col("Value") / 100, 2).alias("Credit"))
