@@ -21,7 +21,7 @@ def test_assign_ids_starts_after(spark):
 
 
 def test_adaptive_sort_numeric_and_text(spark):
-    # Money-like text: all values parse, so the sort is numeric.
+    # Balance texts made up for the test. Money-like text: all values parse, so the sort is numeric.
     rows = [("a", 1, "$1,000"), ("a", 2, "9"), ("a", 3, "20")]
     df = spark.createDataFrame(rows, "SourceFile string, LineNumber long, Balance string")
     got = [r.Balance for r in adaptive_sort(df, "Balance", ["SourceFile", "LineNumber"]).orderBy("Position").collect()]

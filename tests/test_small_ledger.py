@@ -113,6 +113,7 @@ def test_allocate_revenue(ledger):
 
 
 def test_cleaning_boundaries(spark):
+    # Control characters and padding made up for the test.
     df = spark.createDataFrame([("\x01 x \x02",), (None,), ("a\tb\r\n\x7f",), ("　pad ",)], "v string")
     got = df.select(clean_csv_text("v").alias("csv"), clean_cell("v").alias("cell")).collect()
     assert [(r.csv, r.cell) for r in got] == [("x", " x "), ("", ""), ("a\tb\r\n\x7f", "a\tb\r\n\x7f"),
@@ -120,6 +121,7 @@ def test_cleaning_boundaries(spark):
 
 
 def test_allocation_boundaries(spark):
+    # Allocation texts made up for the test, including truncated and non-numeric ones.
     texts = ['{"1": 99.4}', '{"1": 99.5}', '{"1": 50, "2": "50.5"}', '{"1": 100.6}', "{}", None, '{"1": 60',
              '{"1": "abc"}', '{"1": "", "2": 100}', ' {"1": 100} ', '{"1": 100, "1": 40}', '{"1": null}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "RevenueID long, Allocations string")
