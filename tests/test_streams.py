@@ -97,3 +97,29 @@ def test_record_daily_balances_is_idempotent(spark, sf001):
     day_rows = once.where(once.DateRecorded == day)
     assert day_rows.select("AccountID").distinct().join(
         acc.where("Status = 'Active'").select("AccountID"), "AccountID").count() == active
+
+
+def test_budget_stream_resumes_with_late_files(spark, sf001):
+    """Files arriving after a stop, holding back-dated payments, still update their own months."""
+    import shutil
+
+    src = _split_into_files(sf001, "payments", 6)
+    live = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    for f in files[:3]:
+        shutil.copy(os.path.join(src, f), os.path.join(live, f))
+
+    def drain():
+        stream = J.table_stream(spark, live, "payments", "payments.part*.parquet", 1)
+        J.monthly_actuals_query(stream, f"{work}/monthly", f"{work}/checkpoint")
+        return J.latest_monthly_actuals(spark, f"{work}/monthly")
+
+    drain()
+    for f in files[3:]:
+        shutil.copy(os.path.join(src, f), os.path.join(live, f))
+    monthly = drain()
+    t = {n: read_table(spark, sf001, n) for n in ("categories", "budget")}
+    from tallyspark.operators.reports import budget_vs_actual_from_monthly
+    got = rows_of_spark(budget_vs_actual_from_monthly(monthly, t["categories"], t["budget"]))
+    assert_same_rows(got, rows_of_sql(duck(sf001), P.BUDGET_VS_ACTUAL_BY_MONTH_SQL))
