@@ -109,17 +109,19 @@ def upsert_history(store: LedgerStore, latest: DataFrame, months: list[str]) ->
     """Merge (AccountID, Day, Balance) rows falling in ``months`` into balance history.
 
     Only the named months are read and rewritten; new HistoryIDs continue
-    after the largest ID of the whole table. The first call on a table that
-    is not yet stored in parts writes every month once.
+    after the largest ID of the whole table, which the store records with
+    each version. The first call on a table not yet stored in parts writes
+    every month once.
     """
-    full = store.read("balance_history")
-    floor = full.select(F.coalesce(F.max("HistoryID"), F.lit(0)).cast("long")).scalar()
-    if store.is_partitioned("balance_history"):
+    recorded = store.max_id("balance_history")
+    if store.is_partitioned("balance_history") and recorded is not None:
         touched = store.read("balance_history", months)
-        merged = C.merge_balances(touched, latest, id_floor=floor)
+        merged = C.merge_balances(touched, latest, id_floor=F.lit(recorded).cast("long"))
         rows, replaced = merged, months
     else:
+        full = store.read("balance_history")
+        floor = full.select(F.coalesce(F.max("HistoryID"), F.lit(0)).cast("long")).scalar()
         rows, replaced = C.merge_balances(full, latest, id_floor=floor), None
     rows = rows.withColumn(HISTORY_PART, _month_text("DateRecorded"))
-    store.publish({}, partitioned={"balance_history": (rows, HISTORY_PART, replaced or [])})
+    store.publish({}, partitioned={"balance_history": (rows, HISTORY_PART, replaced or [], "HistoryID")})
     return store.read("balance_history")

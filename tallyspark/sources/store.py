@@ -19,10 +19,11 @@ from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 
-LOG_SCHEMA = "version long, table string, path string, part string"
+LOG_SCHEMA = "version long, table string, path string, part string, max_id long"
 
 
 class LedgerStore:
@@ -35,12 +36,23 @@ class LedgerStore:
     def log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def _log(self) -> list[tuple[int, str, str, str | None]]:
+    def _rows(self) -> list:
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
         except AnalysisException:
             return []
-        return [(r.version, r.table, r.path, r.part) for r in rows]
+
+    def _log(self) -> list[tuple[int, str, str, str | None]]:
+        return [(r.version, r.table, r.path, r.part) for r in self._rows()]
+
+    def max_id(self, name: str) -> int | None:
+        """The largest key recorded for a table's latest version, when the writer recorded one."""
+        rows = [r for r in self._rows() if r.table == name]
+        if not rows:
+            return None
+        latest = max(r.version for r in rows)
+        ids = [r.max_id for r in rows if r.version == latest and r.max_id is not None]
+        return max(ids) if ids else None
 
     def version(self) -> int:
         return max((v for v, _, _, _ in self._log()), default=0)
@@ -94,9 +106,11 @@ class LedgerStore:
         """Write tables to new folders, then publish them together as one version.
 
         ``partitioned`` maps a table name to (rows, part column, replaced
-        parts): ``rows`` are the complete new rows of the replaced parts, keyed
-        by the text ``part column``; every other part of the table's current
-        version is carried into the new version by reference, unwritten.
+        parts[, key column]): ``rows`` are the complete new rows of the replaced
+        parts, keyed by the text ``part column``; every other part of the
+        table's current version is carried into the new version by reference,
+        unwritten. With a key column, the table's largest key is recorded in the
+        log, so the next writer need not scan the carried parts for it.
         """
         version = self.version() + 1
         token = uuid.uuid4().hex[:12]
@@ -104,16 +118,24 @@ class LedgerStore:
         for name, df in tables.items():
             path = f"{self.root}/{name}/v{version:06d}-{token}"
             df.write.mode("errorifexists").parquet(path)
-            rows.append((version, name, path, None))
-        for name, (df, part_col, replaced) in (partitioned or {}).items():
+            rows.append((version, name, path, None, None))
+        for name, spec in (partitioned or {}).items():
+            df, part_col, replaced = spec[:3]
+            id_col = spec[3] if len(spec) > 3 else None
             path = f"{self.root}/{name}/v{version:06d}-{token}"
             df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
             written = self._written_parts(path, part_col)
             keep = {p: f for p, f in self.layout().get(name, {}).items()
                     if p is not None and p not in set(replaced)}
+            top = None
+            if id_col is not None:
+                # The largest key so far: the previous record and what this write added.
+                new_max = self.spark.read.parquet(path).agg(F.max(id_col)).first()[0] if written else None
+                known = [x for x in (self.max_id(name), new_max) if x is not None]
+                top = max(known) if known else None
             for part in sorted(written):
-                rows.append((version, name, f"{path}/{part_col}={part}", part))
-            rows.extend((version, name, f, p) for p, f in sorted(keep.items()) if p not in written)
+                rows.append((version, name, f"{path}/{part_col}={part}", part, top))
+            rows.extend((version, name, f, p, top) for p, f in sorted(keep.items()) if p not in written)
         log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
         log.write.mode("append").json(self.log_path)
         return version

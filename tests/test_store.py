@@ -32,3 +32,11 @@ def test_publish_is_one_version_for_many_tables(spark, sf0001):
     assert store.version() == v == 1
     assert store.read("accounts").count() == 5 and store.read("debts").count() == 3
     assert store.read("bills").count() == read_table(spark, sf0001, "bills").count()
+
+
+def test_largest_id_is_recorded(spark, sf0001):
+    store = open_store(spark, sf0001, "store-maxid")
+    hist = snapshot_day(store, dt.date(2025, 6, 30))
+    assert store.max_id("balance_history") == hist.agg({"HistoryID": "max"}).first()[0]
+    hist = snapshot_day(store, dt.date(2025, 8, 2))
+    assert store.max_id("balance_history") == hist.agg({"HistoryID": "max"}).first()[0]
