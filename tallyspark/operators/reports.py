@@ -253,3 +253,33 @@ def category_name_audit(categories: DataFrame) -> DataFrame:
               .where(F.col("GroupSize") > 1))
     return named.join(groups, "NormalizedName").select("CategoryID", "CategoryName", "NormalizedName",
                                                        F.col("GroupSize").cast("int"), "KeptID")
+
+
+def goal_progress_history(links: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(GoalID, Month, CurrentAmount): each goal's linked balances at the end of every month.
+
+    An account's balance for a month is its latest record on or before that
+    month's end (latest DateRecorded, then HistoryID), carried forward through
+    months without a record, from its first record to the last month any
+    account recorded. A goal has a row for each month in which at least one
+    linked account has a balance; repeated links count again, and links to
+    accounts that no longer exist add nothing (as in ``goal_progress``).
+
+    Each account's month grid is bounded by the calendar, so the carry-forward
+    window partitioned by account holds at most one row per month, and links
+    are counted per (goal, account) before the join.
+    """
+    month = month_start("DateRecorded")
+    month_end = (history.groupBy("AccountID", month.alias("Month"))
+                 .agg(F.max_by("Balance", F.struct("DateRecorded", "HistoryID")).alias("_bal")))
+    last_month = history.select(F.max(month)).scalar()
+    starts = month_end.groupBy("AccountID").agg(F.min("Month").alias("_first"))
+    grid = starts.select("AccountID", F.explode(F.sequence("_first", last_month, F.expr("INTERVAL 1 MONTH")))
+                         .alias("Month"))
+    carry = Window.partitionBy("AccountID").orderBy("Month").rowsBetween(Window.unboundedPreceding, 0)
+    balances = (grid.join(month_end, ["AccountID", "Month"], "left")
+                .select("AccountID", "Month", F.last("_bal", ignorenulls=True).over(carry).alias("_bal")))
+    per_pair = (links.join(accounts.select("AccountID"), "AccountID", "left_semi")
+                .groupBy("GoalID", "AccountID").agg(F.count(F.lit(1)).alias("_links")))
+    return (per_pair.join(balances, "AccountID")
+            .groupBy("GoalID", "Month").agg(F.sum(F.col("_bal") * F.col("_links")).cast(M).alias("CurrentAmount")))

@@ -274,3 +274,27 @@ g AS (SELECT NormalizedName, count(*) AS GroupSize, min(CategoryID) AS KeptID FR
 SELECT n.CategoryID, n.CategoryName, n.NormalizedName, CAST(g.GroupSize AS INTEGER) AS GroupSize, g.KeptID
 FROM n JOIN g USING (NormalizedName)
 """
+
+
+def goal_progress_history(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    t = _ledger(spark, ledger_dir, "goal_account_links", "balance_history", "accounts")
+    return R.goal_progress_history(t["goal_account_links"], t["balance_history"], t["accounts"])
+
+
+GOAL_PROGRESS_HISTORY_SQL = """
+WITH me AS (SELECT AccountID, CAST(date_trunc('month', DateRecorded) AS DATE) AS Month,
+                   arg_max(Balance, (DateRecorded, HistoryID)) AS bal
+            FROM balance_history GROUP BY ALL),
+lim AS (SELECT max(CAST(date_trunc('month', DateRecorded) AS DATE)) AS last FROM balance_history),
+grid AS (SELECT s.AccountID, CAST(g.m AS DATE) AS Month
+         FROM (SELECT AccountID, min(Month) AS first FROM me GROUP BY AccountID) s, lim,
+              LATERAL (SELECT unnest(generate_series(s.first, lim.last, INTERVAL 1 MONTH)) AS m) g),
+carried AS (SELECT grid.AccountID, grid.Month,
+                   last_value(me.bal IGNORE NULLS) OVER (PARTITION BY grid.AccountID ORDER BY grid.Month
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bal
+            FROM grid LEFT JOIN me USING (AccountID, Month))
+SELECT l.GoalID, c.Month, CAST(sum(c.bal) AS DECIMAL(18,2)) AS CurrentAmount
+FROM goal_account_links l JOIN carried c USING (AccountID)
+WHERE l.AccountID IN (SELECT AccountID FROM accounts)
+GROUP BY l.GoalID, c.Month
+"""

@@ -25,6 +25,7 @@ CASES = [
     (P.table_counts, P.TABLE_COUNTS_SQL),
     (P.spending_by_account_type, P.SPENDING_BY_ACCOUNT_TYPE_SQL),
     (P.category_name_audit, P.CATEGORY_NAME_AUDIT_SQL),
+    (P.goal_progress_history, P.GOAL_PROGRESS_HISTORY_SQL),
 ]
 
 
