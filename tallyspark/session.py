@@ -21,6 +21,18 @@ RUNTIME_CONF = {
 }
 
 
+# Sizing for a large cluster: many initial shuffle partitions that AQE
+# coalesces to about 256 MB each, scan splits of 256 MB, and skewed join
+# partitions split once they pass five times the median and 512 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the ledger operators depend on."""
     for k, v in RUNTIME_CONF.items():
@@ -31,14 +43,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app: str = "tallyspark",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with the ledger's settings; on a cluster, pass no master."""
+    """A session with the ledger's settings; on a cluster, pass no master to get cluster sizing."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+    sizing = {} if master else dict(CLUSTER_CONF)
     if shuffle_partitions:
-        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        sizing["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     b = b.config("spark.ui.enabled", "false")
-    for k, v in {**RUNTIME_CONF, **(conf or {})}.items():
+    for k, v in {**RUNTIME_CONF, **sizing, **(conf or {})}.items():
         b = b.config(k, v)
     return configure(b.getOrCreate())
 
