@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from tallyspark.operators import changes as C
 from tallyspark.plans import reports as P
