@@ -95,22 +95,65 @@ def daily_latest(updates: DataFrame) -> DataFrame:
             .select("AccountID", "Day", "w.ChangedAt", "w.UpdateID", "w.Balance"))
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def latest_balances(spark: SparkSession, sink: str) -> DataFrame:
+    """(AccountID, Day, Balance, UpdateID): the winner over every batch written so far."""
+    return _winners(spark, sink).select("AccountID", "Day", "Balance", "UpdateID")
+
+
+def _winners(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame:
+    """Winners with their ChangedAt, from the newest compacted snapshot plus the partials after it."""
+    cols = ["AccountID", "Day", "ChangedAt", "UpdateID", "Balance"]
+    compacted = _read_or_none(spark, f"{sink}/compacted")
+    partials = _read_or_none(spark, f"{sink}/partials")
+    parts = []
+    last = None
+    if compacted is not None:
+        if upto is not None:
+            compacted = compacted.where(F.col("upto") <= upto)
+        last = compacted.select(F.coalesce(F.max("upto"), F.lit(-1))).scalar()
+        parts.append(compacted.where(F.col("upto") == last).select(*cols))
+    if partials is not None:
+        newer = partials if last is None else partials.where(F.col("batch") > last)
+        if upto is not None:
+            newer = newer.where(F.col("batch") <= upto)
+        parts.append(newer.select(*cols))
+    if not parts:
+        raise FileNotFoundError(f"no balance snapshots under {sink}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return daily_latest(rows)
+
+
+def _snapshot_batch(sink: str, compact_every: int):
+    def run(df: DataFrame, batch_id: int) -> None:
+        write_batch_once(daily_latest(df), batch_id, f"{sink}/partials")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            path = f"{sink}/compacted/upto={batch_id:012d}"
+            if not _committed(df.sparkSession, path):
+                _winners(df.sparkSession, sink, upto=batch_id).write.mode("append").parquet(path)
+    return run
+
+
 def balance_snapshot_query(updates: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                           wait: bool = True):
-    """Append each micro-batch's per-(account, day) winners to ``sink``."""
+                           wait: bool = True, compact_every: int = 50):
+    """Append each micro-batch's per-(account, day) winners to ``sink``.
+
+    Every ``compact_every`` batches the winners so far are written as one
+    compacted snapshot, so readers skip the partials it already covers.
+    """
     w = (updates.writeStream.outputMode("append")
-         .foreachBatch(lambda df, bid: write_batch_once(daily_latest(df), bid, sink))
+         .foreachBatch(_snapshot_batch(sink, compact_every))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return _run(w.start(), wait)
 
 
-def latest_balances(spark: SparkSession, sink: str) -> DataFrame:
-    """(AccountID, Day, Balance, UpdateID): the winner over every batch written so far."""
-    parts = spark.read.parquet(sink).drop("batch")
-    return daily_latest(parts).select("AccountID", "Day", "Balance", "UpdateID")
-
-
 # Reasons a payment is quarantined, in the order they are tested.
 PAYMENT_REASONS = ("missing_field", "unknown_source", "unknown_destination", "unknown_category")
 

@@ -122,3 +122,14 @@ def test_budget_stream_resumes_with_late_files(spark, sf001):
     from tallyspark.operators.reports import budget_vs_actual_from_monthly
     got = rows_of_spark(budget_vs_actual_from_monthly(monthly, t["categories"], t["budget"]))
     assert_same_rows(got, rows_of_sql(duck(sf001), P.BUDGET_VS_ACTUAL_BY_MONTH_SQL))
+
+
+def test_balance_snapshot_compaction(spark, sf001):
+    """With compaction every two batches, the winners equal those of the whole feed."""
+    folder = _split_into_files(sf001, "balance_updates", 5)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    updates = J.table_stream(spark, folder, "balance_updates", "balance_updates.part*.parquet", 1)
+    J.balance_snapshot_query(updates, f"{work}/daily", f"{work}/checkpoint", compact_every=2)
+    assert os.path.isdir(f"{work}/daily/compacted/upto=000000000003")
+    got = rows_of_spark(J.latest_balances(spark, f"{work}/daily"))
+    assert_same_rows(got, rows_of_sql(duck(sf001), BALANCE_SNAPSHOT_SQL))
