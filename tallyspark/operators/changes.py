@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark import schema as S
 from tallyspark.functions.allocations import MAP_COL, allocation_check, normalized_allocations, with_allocation_map
 from tallyspark.functions.money import parse_number
-from tallyspark.operators.ordering import assign_ids, max_id
+from tallyspark.operators.ordering import assign_ids, max_id, with_ordinal
 from tallyspark.operators.quality import REQUIRED, UNIQUE, missing_columns
 
 
@@ -185,16 +185,23 @@ def open_accounts(accounts: DataFrame, debts: DataFrame, bills: DataFrame, batch
     """
     change = append_rows(accounts, batch.drop("Detail"), "accounts", order_col)
     acc = change.accepted.join(batch.select(order_col, "Detail"), order_col)
-    has = F.col("Detail").isNotNull()
-    to_debts = acc.where(has & F.col("AccountType").isin(list(S.DEBT_TYPES)))
-    to_bills = acc.where(has & F.col("AccountType").isin(list(S.BILL_TYPES)))
-    new_debts = assign_ids(to_debts, [order_col], "DebtID", max_id(debts, "DebtID")).select(
-        "DebtID", "AccountID",
+    table = (F.when(F.col("AccountType").isin(list(S.DEBT_TYPES)), F.lit("Debts"))
+             .when(F.col("AccountType").isin(list(S.BILL_TYPES)), F.lit("Bills")))
+    routed = acc.where(F.col("Detail").isNotNull()).withColumn("DetailTable", table).where(
+        F.col("DetailTable").isNotNull())
+    # One numbering over (table, batch order) serves both tables: Bills sort
+    # first, so a debt's rank is its ordinal less the number of bills.
+    numbered = with_ordinal(routed, ["DetailTable", order_col], "_ord")
+    n_bills = routed.where(F.col("DetailTable") == "Bills").select(F.count(F.lit(1))).scalar()
+    rank = F.col("_ord") - F.when(F.col("DetailTable") == "Debts", n_bills).otherwise(F.lit(0))
+    numbered = numbered.withColumn("_rank", rank)
+    new_debts = numbered.where(F.col("DetailTable") == "Debts").select(
+        (F.col("_rank") + max_id(debts, "DebtID")).cast("long").alias("DebtID"), "AccountID",
         F.coalesce("Detail.InterestRate", F.lit(0)).cast(S.RATE).alias("InterestRate"),
         F.coalesce("Detail.MinimumPayment", F.lit(0)).cast(S.MONEY).alias("MinimumPayment"),
         F.col("Detail.DueDate").cast("date").alias("DueDate"))
-    new_bills = assign_ids(to_bills, [order_col], "BillID", max_id(bills, "BillID")).select(
-        "BillID", "AccountID",
+    new_bills = numbered.where(F.col("DetailTable") == "Bills").select(
+        (F.col("_rank") + max_id(bills, "BillID")).cast("long").alias("BillID"), "AccountID",
         F.coalesce("Detail.EstimatedAmount", F.lit(0)).cast(S.MONEY).alias("EstimatedAmount"),
         F.col("Detail.DueDay").cast("int").alias("DueDate"))
     routed = (new_debts.select("AccountID", F.lit("Debts").alias("DetailTable"), F.col("DebtID").alias("DetailID"))
