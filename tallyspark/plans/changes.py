@@ -37,12 +37,22 @@ def snapshot_day(store: LedgerStore, day: dt.date) -> DataFrame:
     return upsert_history(store, active, [day.strftime("%Y-%m")])
 
 
+def _largest_key(df: DataFrame, key: str) -> int:
+    return df.agg(F.max(key)).first()[0] or 0
+
+
 def append_records(store: LedgerStore, table: str, batch: DataFrame, order_col: str) -> DataFrame:
-    """Append a batch to ``table``; returns the accepted rows as written."""
-    ch = C.append_rows(store.read(table), batch, table, order_col)
+    """Append a batch to ``table``; returns the accepted rows as written.
+
+    New IDs are the only ones above the previous largest key, so the
+    appended rows are read back from the written table by that bound.
+    """
+    existing = store.read(table)
+    key = existing.columns[0]
+    before = _largest_key(existing, key)
+    ch = C.append_rows(existing, batch, table, order_col)
     store.publish({table: ch.table, f"quarantine_{table}": ch.rejected})
-    t = store.read(table)
-    return t.join(ch.accepted.select(ch.accepted.columns[0]), ch.accepted.columns[0], "left_semi")
+    return store.read(table).where(F.col(key) > F.lit(before))
 
 
 def update_records(store: LedgerStore, table: str, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -84,9 +94,11 @@ def onboard_accounts(store: LedgerStore, batch: DataFrame, order_col: str) -> Da
 
 def intake_revenue(store: LedgerStore, batch: DataFrame, order_col: str) -> DataFrame:
     """Append valid revenue entries; returns the accepted rows as stored."""
-    ch = C.intake_revenue(store.read("revenue"), batch, order_col)
+    existing = store.read("revenue")
+    before = _largest_key(existing, "RevenueID")
+    ch = C.intake_revenue(existing, batch, order_col)
     store.publish({"revenue": ch.table, "quarantine_revenue": ch.rejected})
-    return store.read("revenue").join(ch.accepted.select("RevenueID"), "RevenueID", "left_semi")
+    return store.read("revenue").where(F.col("RevenueID") > F.lit(before))
 
 
 def resolve_payment_categories(store: LedgerStore, batch: DataFrame) -> DataFrame:
