@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyspark.schema import MONEY
 
+# White space around a number, as Python's str.isspace reads it: Unicode
+# White_Space plus the separators U+001C-U+001F.
+SPACE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 # A decimal number: optional surrounding white space, optional sign, digits
 # with an optional fraction (or a fraction alone), optional exponent.
-NUMBER_PATTERN = r"^\p{IsWhite_Space}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\p{IsWhite_Space}*$"
+NUMBER_PATTERN = rf"^{SPACE}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE}*$"
 
 
 def _col(c) -> Column:
@@ -17,7 +20,7 @@ def _col(c) -> Column:
 
 
 def strip_white(c) -> Column:
-    return F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    return F.regexp_replace(_col(c), rf"^{SPACE}+|{SPACE}+$", "")
 
 
 def is_number_text(c) -> Column:
