@@ -37,3 +37,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert_same_rows(b, rows_of_spark(quality.check_unique(spark, sf001)))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", [
+    reports.record_lookup, reports.budget_vs_actual, reports.budget_vs_actual_by_month,
+    reports.spending_by_category, reports.monthly_spending_trend, reports.debt_distribution,
+    reports.goal_progress, reports.goal_progress_history, reports.spending_by_account_type,
+    reports.category_name_audit, reports.table_counts, schedule.upcoming_items, schedule.calendar_grid,
+    schedule.upcoming_items_by_account, quality.check_required, quality.check_unique, quality.check_domains,
+    projection.allocate_revenue, projection.net_worth_projection, projection.debt_payoff_projection,
+    columns.adaptive_sort, columns.table_profile,
+], ids=lambda j: j.__name__)
+def test_no_pairing_joins(spark, sf001, job):
+    """No job pairs rows without a key: no cartesian product and no nested-loop join."""
+    plan = _plan(job(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
