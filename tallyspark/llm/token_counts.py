@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,12 @@ class PieceMerger:
         return [sum(map(self.counts.__getitem__, words)) for words in cut]
 
 
+@lru_cache(maxsize=1)
+def piece_merger(model_file: str) -> PieceMerger:
+    """The merger of a Python worker, which keeps what it has counted from one task to the next."""
+    return PieceMerger(model_file)
+
+
 def count_tokens(docs: DataFrame, model_file: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add each text's number of tokens, without begin or end tokens; null and empty texts have none.
 
@@ -140,7 +147,7 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text", name: str
     schema = docs.withColumn(name, F.lit(0).cast("long")).schema
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = PieceMerger(model_file)
+        merger = piece_merger(model_file)
         for batch in batches:
             column = batch.column(text)
             counts = [n for i in range(0, len(column), 500)
