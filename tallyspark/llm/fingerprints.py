@@ -69,18 +69,17 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _thinned_hash(terms: Column, order: int) -> Column:
-    """The hash of a document's terms in the thinnest of the ``order``-th lexicon subsets that has any."""
-    # A term is in the subset 2 ** k, a half of a half ..., if its drawn number can be divided by 2 ** k.
-    drawn = F.transform(terms, lambda t: F.xxhash64(t, F.lit(order)))
-    lowest = lambda x: x.bitwiseAND(F.bitwise_not(x) + F.lit(1))
+def _power_above(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(number)))
 
-    def pick(numbers: Column) -> Column:
-        thinnest = F.array_max(F.transform(numbers, lambda x: lowest(F.shiftrightunsigned(x, 1))))
-        return _let(thinnest, lambda most: F.sort_array(
-            F.filter(numbers, lambda x: lowest(F.shiftrightunsigned(x, 1)) == most)))
 
-    return F.right(F.lpad(F.hex(F.xxhash64(_let(drawn, pick))), 16, "0"), F.lit(_DIGITS))
+def _thinned_hash(terms: Column, order: int) -> Column:
+    """The hash of a document's terms in the thinnest of the ``order``-th lexicon subsets that has any."""
+    # A term is in the subset of a half, a quarter, ... of all terms if its drawn number is below a half, a quarter, ...
+    # of 2 ** 62. The thinnest subset that holds the lowest number ends at the next power of two.
+    drawn = F.transform(terms, lambda t: F.shiftrightunsigned(F.xxhash64(t, F.lit(order)), 2))
+    thinnest = lambda numbers: _let(_power_above(F.array_min(numbers)), lambda end: F.filter(numbers, lambda x: x < end))
+    return F.right(F.lpad(F.hex(F.xxhash64(F.sort_array(_let(drawn, thinnest)))), 16, "0"), F.lit(_DIGITS))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -90,8 +89,8 @@ def likeness(a: Column, b: Column) -> Column:
     return same / F.size(groups)
 
 
-def with_next(docs: DataFrame, buckets: int) -> DataFrame:
-    """Add ``next_text``: the text of the next document in descending order of ``doc_id``, after the last the first.
+def with_next(docs: DataFrame, columns: list[str], buckets: int) -> DataFrame:
+    """Add ``next_<column>``: its value in the next document in descending order of ``doc_id``, after the last the first.
 
     Documents are dealt to ranges of ids. The document that opens a range also
     goes to the range before it, where it follows the last one, so each text
@@ -102,7 +101,7 @@ def with_next(docs: DataFrame, buckets: int) -> DataFrame:
     ends = docs.agg(F.percentile_approx("_id", [i / buckets for i in range(1, buckets + 1)], 100 * buckets),
                     F.max(F.struct("_id", "_tie"))).first()
     if ends[1] is None:
-        return docs.withColumn("next_text", F.col("text")).drop("_id", "_tie")
+        return docs.withColumns({f"next_{c}": F.col(c) for c in columns}).drop("_id", "_tie")
     tops = sorted({*ends[0], ends[1][0]}, reverse=True)
     top_array = F.from_json(F.lit(json.dumps(tops)), "array<bigint>")
     # A range's number: how many ranges begin at this id or above it.
@@ -114,7 +113,7 @@ def with_next(docs: DataFrame, buckets: int) -> DataFrame:
     dealt = (docs.withColumn("_bucket", bucket)
              .withColumn("_at", F.explode(F.when(opens, F.array(home, guest)).otherwise(F.array(home)))))
     order = Window.partitionBy("_at.bucket").orderBy(F.col("_at.late"), F.desc("_id"), F.col("_tie"))
-    return (dealt.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(order)).where("not _at.guest")
+    return (dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("not _at.guest")
             .drop("_id", "_tie", "_bucket", "_at"))
 
 
@@ -122,14 +121,13 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How fingerprints follow an edit: each text against itself with its last third replaced, and against the next text."""
     docs = read_corpus(spark, sf_dir, "documents").select("doc_id", "text")
     lexicon = learn_lexicon(docs)
-    pairs = with_next(docs, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    docs = docs.withColumn("fingerprint", fingerprint(F.col("text"), lexicon))
+    pairs = with_next(docs, ["text", "fingerprint"], 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
     cut = F.floor(F.length(text) / 3).cast("int")
     edited = F.concat(F.substring(text, F.lit(1), F.length(text) - cut), F.substring(following, F.lit(1), cut))
     marked = pairs.select("doc_id", F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-                          fingerprint(text, lexicon).alias("fingerprint"),
-                          fingerprint(edited, lexicon).alias("edited_fingerprint"),
-                          fingerprint(following, lexicon).alias("_next"))
+                          "fingerprint", fingerprint(edited, lexicon).alias("edited_fingerprint"), "next_fingerprint")
     return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                          likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                         likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"))
+                         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
