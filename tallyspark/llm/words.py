@@ -46,22 +46,30 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """Each word's hash, in order, and the offsets of each text's words."""
     if len(data) == 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = _IN_WORD[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    begins = offsets[:-1][offsets[:-1] < offsets[1:]]
-    first[begins] = inside[begins]
-    kept = data[inside]
-    starts = np.flatnonzero(first[inside])
-    at = np.searchsorted(np.flatnonzero(first), offsets).astype(np.int64)
+    starts, lengths = word_spans(data, offsets)
+    at = np.searchsorted(starts, offsets).astype(np.int64)
     if len(starts) == 0:
         return np.zeros(0, dtype=np.uint64), at
-    lengths = np.diff(starts, append=len(kept))
-    place = np.arange(len(kept), dtype=np.int64) - np.repeat(starts, lengths)
+    kept = data[_IN_WORD[data]]
+    begins = np.cumsum(lengths) - lengths
+    place = np.arange(len(kept), dtype=np.int64) - np.repeat(begins, lengths)
     powers = np.full(int(lengths.max()), _STEP, dtype=np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    return mix(np.add.reduceat(_BYTE_VALUES[kept] * powers[place], starts) + lengths.astype(np.uint64)), at
+    return mix(np.add.reduceat(_BYTE_VALUES[kept] * powers[place], begins) + lengths.astype(np.uint64)), at
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and how many bytes it has."""
+    inside = _IN_WORD[data]
+    first, last = inside.copy(), inside.copy()
+    if len(data):
+        first[1:] &= ~inside[:-1]
+        last[:-1] &= ~inside[1:]
+        cut = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
+        first[cut], last[cut - 1] = inside[cut], inside[cut - 1]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1 - starts
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
