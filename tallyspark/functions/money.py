@@ -49,5 +49,5 @@ def format_money(c) -> Column:
 
 def parse_whole_number(c) -> Column:
     """Whole-number text to BIGINT: '10', ' 10', '10.0' and '1e3' parse; '10.5' is NULL."""
-    d = parse_number(c, "decimal(38,8)")
+    d = parse_number(c, "decimal(38,18)")
     return F.when(d == F.floor(d), d.try_cast("bigint"))

@@ -79,13 +79,22 @@ def append_rows(existing: DataFrame, batch: DataFrame, table: str, order_col: st
     return Change(accepted, new_table, batch.join(rej, order_col, "inner"))
 
 
+def last_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """The last row of each key, in the order of the rows."""
+    values = F.struct(*[c for c in rows.columns if c != key])
+    numbered = rows.select(key, values.alias("_values"), F.monotonically_increasing_id().alias("_row"))
+    return (numbered.groupBy(key).agg(F.max_by("_values", "_row").alias("_last"))
+            .select(key, "_last.*"))
+
+
 def update_by_key(current: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Set ``columns`` from ``updates`` where the key matches; other rows and columns keep their values.
 
-    Unknown keys add nothing, and an update may set a value to NULL.
+    Unknown keys add nothing, and an update may set a value to NULL. Of
+    several updates of one key, the last row holds.
     """
-    u = updates.select(F.col(key), *[F.col(c).alias(f"_new_{c}") for c in columns],
-                       F.lit(True).alias("_matched"))
+    u = last_of_each(updates, key).select(F.col(key), *[F.col(c).alias(f"_new_{c}") for c in columns],
+                                          F.lit(True).alias("_matched"))
     joined = current.join(u, key, "left")
     out = [F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).cast(current.schema[c].dataType).alias(c)
            if c in columns else F.col(c) for c in current.columns]
@@ -98,8 +107,8 @@ def upsert_budgets(budget: DataFrame, entries: DataFrame) -> DataFrame:
     Blank or non-numeric amounts are skipped. New BudgetIDs continue after the
     current maximum in CategoryID order. A repeated batch changes nothing.
     """
-    parsed = (entries.select("CategoryID", parse_number("AmountText", S.MONEY).alias("_amount"))
-              .where(F.col("_amount").isNotNull()))
+    parsed = last_of_each(entries.select("CategoryID", parse_number("AmountText", S.MONEY).alias("_amount"))
+                          .where(F.col("_amount").isNotNull()), "CategoryID")
     updated = (budget.join(parsed, "CategoryID", "left")
                .select("BudgetID", "CategoryID",
                        F.coalesce("_amount", "AllocatedAmount").cast(S.MONEY).alias("AllocatedAmount")))

@@ -193,7 +193,7 @@ def goal_progress(goals: DataFrame, links: DataFrame, accounts: DataFrame) -> Da
     out = goals.join(current, "GoalID", "left").withColumn(
         "CurrentAmount", F.coalesce("_cur", F.lit(0)).cast(M))
     pct = F.when(F.col("TargetAmount") > 0,
-                 (F.col("CurrentAmount").cast("decimal(30,2)") * 100 / F.col("TargetAmount")).cast("double")
+                 F.col("CurrentAmount").cast("double") * 100 / F.col("TargetAmount").cast("double")
                  ).otherwise(F.lit(0.0))
     label = F.concat(F.col("GoalName"), F.lit(": "), format_money("CurrentAmount"), F.lit(" / "),
                      format_money("TargetAmount"))

@@ -49,10 +49,15 @@ def import_csv_folder(store: LedgerStore, folder: str) -> DataFrame:
 
 
 def _read_or_none(store: LedgerStore, name: str) -> DataFrame | None:
+    """A table, or None if neither the version log nor the ledger folder has it; one that can't be read is an error."""
     try:
         return store.read(name)
-    except (KeyError, AnalysisException):
+    except KeyError:
         return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND" and not store.has_version(name):
+            return None
+        raise
 
 
 def seed_rows(spark: SparkSession) -> DataFrame:

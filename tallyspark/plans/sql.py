@@ -12,6 +12,9 @@ from tallyspark.session import configure
 from tallyspark.sources.parquet import read_ledger
 
 _READ_ONLY = re.compile(r"^\s*(\(\s*)*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
+# Statements that may follow WITH or FROM and write.
+_WRITES = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|DELETE\s+FROM|MERGE\s+INTO|UPDATE\s+\S+(\s+\S+)?\s+SET)\b", re.IGNORECASE)
+_QUOTED = re.compile(r"'(\\.|[^'\\])*'|\"(\\.|[^\"\\])*\"|`[^`]*`", re.DOTALL)
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
 
 
@@ -22,7 +25,8 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str, args:
     Each table is visible under its snake_case name and its ledger name.
     Statements that are not queries are refused; writes are separate jobs.
     """
-    if not _READ_ONLY.match(_COMMENTS.sub(" ", query)):
+    bare = _COMMENTS.sub(" ", _QUOTED.sub(" x ", query))
+    if not _READ_ONLY.match(bare) or _WRITES.search(bare):
         raise ValueError("only read-only queries are allowed")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)

@@ -19,7 +19,7 @@ from tallyspark.streaming import jobs as J
 
 
 def _payments(spark, ledger_dir, max_files):
-    return J.table_stream(spark, ledger_dir, "payments", "payments.parquet", max_files)
+    return J.table_stream(spark, ledger_dir, "payments", max_files_per_trigger=max_files)
 
 
 def drain_monthly_actuals(spark: SparkSession, ledger_dir: str, work_root: str,
@@ -55,7 +55,7 @@ def stream_balance_snapshots(spark: SparkSession, ledger_dir: str, work_root: st
     """
     configure(spark)
     work_root = work_root or run_dir(spark, "stream_balance_snapshots")
-    updates = J.table_stream(spark, ledger_dir, "balance_updates", "balance_updates.parquet", max_files_per_trigger)
+    updates = J.table_stream(spark, ledger_dir, "balance_updates", max_files_per_trigger=max_files_per_trigger)
     J.balance_snapshot_query(updates, f"{work_root}/daily", f"{work_root}/checkpoint")
     latest = J.latest_balances(spark, f"{work_root}/daily")
     store = LedgerStore(spark, f"{work_root}/store", base=ledger_dir)

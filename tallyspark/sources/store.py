@@ -39,8 +39,14 @@ class LedgerStore:
     def _rows(self) -> list:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
-            return []
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+
+    def has_version(self, name: str) -> bool:
+        """Whether the log records a version of the table."""
+        return any(r.table == name for r in self._rows())
 
     def _log(self) -> list[tuple[int, str, str, str | None]]:
         return [(r.version, r.table, r.path, r.part) for r in self._rows()]

@@ -20,6 +20,8 @@ whose output is already committed is skipped, so a restart never repeats it.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,35 +30,39 @@ from tallyspark import schema as S
 from tallyspark.functions.dates import month_start, utc_date
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
+def table_stream(spark: SparkSession, ledger_dir: str, table: str, files: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of a ledger table's rows with its declared schema.
 
-    ``folder`` holds the table's Parquet files; ``file_glob`` narrows which
-    file names belong to the table when the folder holds other files too.
+    The table is ``<table>.parquet`` in ``ledger_dir``, a single file or a
+    folder of part files, unless ``files`` is another pattern. A stream takes
+    a single file only by a pattern, so the table's own path is one too.
     """
     t = S.table(table)
+    files = files or f"{t.name[:-1]}[{t.name[-1]}].parquet"
     reader = spark.readStream.schema(t.struct)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*t.column_names)
+    return reader.parquet(f"{ledger_dir.rstrip('/')}/{files}").select(*t.column_names)
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.text(f"{path}/_SUCCESS")
+        spark.read.text(f"{path}/attempt=*/_SUCCESS")
         return True
     except AnalysisException:
         return False
 
 
 def write_batch_once(df: DataFrame, batch_id: int, sink: str) -> None:
-    """Write one micro-batch's output under its batch ID unless it was already committed."""
+    """Write one micro-batch's output under its batch ID unless it was already committed.
+
+    Each attempt has its own folder, so files that a stopped run left behind
+    are never mixed with those of the next one.
+    """
     path = f"{sink}/batch={batch_id:012d}"
     if not _committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+        df.write.parquet(f"{path}/attempt={time.time_ns()}")
 
 
 def _run(query, wait: bool):
@@ -83,8 +89,8 @@ def monthly_actuals_query(payments: DataFrame, sink: str, checkpoint: str, avail
 def latest_monthly_actuals(spark: SparkSession, sink: str) -> DataFrame:
     """The monthly totals written by the most recent trigger."""
     snaps = spark.read.parquet(sink)
-    last = snaps.select(F.max("batch")).scalar()
-    return snaps.where(F.col("batch") == last).drop("batch")
+    last = snaps.select(F.max(F.struct("batch", "attempt"))).scalar()
+    return snaps.where(F.struct("batch", "attempt") == last).drop("batch", "attempt")
 
 
 def daily_latest(updates: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ def _snapshot_batch(sink: str, compact_every: int):
         if compact_every and batch_id % compact_every == compact_every - 1:
             path = f"{sink}/compacted/upto={batch_id:012d}"
             if not _committed(df.sparkSession, path):
-                _winners(df.sparkSession, sink, upto=batch_id).write.mode("append").parquet(path)
+                _winners(df.sparkSession, sink, upto=batch_id).write.parquet(f"{path}/attempt={time.time_ns()}")
     return run
 
 
