@@ -4,7 +4,8 @@ Each check returns the failing rows with a reason instead of raising, and
 the ``split_*`` forms return (valid, rejected) DataFrames so loaders can
 quarantine bad rows. Uniqueness uses a partially aggregated group-by per
 value (first ID and count), so a value held by a third of all rows still
-collapses map-side; only repeated values are joined back.
+collapses map-side; only repeated values are joined back, with the rows of
+each value dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,17 @@ def _missing(t: S.Table, col: str, empty_is_missing: bool = True) -> Column:
     return c.isNull()
 
 
+# Parts over which the rows of one value are dealt in a join.
+PARTS = 32
+
+
+def _spread_join(rows: DataFrame, values: DataFrame, on: list[str], key: str, how: str) -> DataFrame:
+    """Join rows with ``values``, one row per value, so that a value held by many rows doesn't meet in one task."""
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
+    values = values.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.join(values, [*on, "_part"], how).drop("_part")
+
+
 # Columns that must hold a value, per ledger table.
 REQUIRED = {
     "accounts": ("AccountName", "AccountType", "Balance"),
@@ -83,7 +95,7 @@ def repeated_values(df: DataFrame, key: str, column: str) -> DataFrame:
     firsts = (df.where(F.col(column).isNotNull()).groupBy(column)
               .agg(F.min(key).alias("KeptID"), F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
-    return (df.select(key, column).join(firsts, column)
+    return (_spread_join(df.select(key, column), firsts, [column], key, "inner")
             .where(F.col(key) != F.col("KeptID")).select(key, column, "KeptID"))
 
 
@@ -135,9 +147,9 @@ def dangling(df: DataFrame, t: S.Table, col: str, target: DataFrame, target_key:
     """
     ids = df.select(F.col(col).alias("_id")).where(F.col("_id").isNotNull()).distinct()
     missing = ids.join(target.select(F.col(target_key).alias("_id")), "_id", "left_anti")
-    return (df.join(missing, df[col] == missing["_id"], "left_semi")
+    return (_spread_join(df.select(t.key, F.col(col).alias("_id")), missing, ["_id"], t.key, "left_semi")
             .select(F.lit(t.ledger_name).alias("Table"), F.col(t.key).alias("RecordID"),
-                    F.lit(col).alias("Column"), F.col(col).cast("string").alias("Value"),
+                    F.lit(col).alias("Column"), F.col("_id").cast("string").alias("Value"),
                     F.lit("reference").alias("Reason")))
 
 
@@ -158,7 +170,7 @@ def dangling_references(df: DataFrame, t: S.Table, refs: dict[str, tuple[DataFra
     missing = pairs.join(targets, ["_col", "_id"], "left_anti")
     rows = df.select(t.key, F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_id"))
                                                  for c in cols])).alias("_p")).select(t.key, "_p._col", "_p._id")
-    return (rows.join(missing, ["_col", "_id"], "left_semi")
+    return (_spread_join(rows, missing, ["_col", "_id"], t.key, "left_semi")
             .select(F.lit(t.ledger_name).alias("Table"), F.col(t.key).alias("RecordID"),
                     F.col("_col").alias("Column"), F.col("_id").cast("string").alias("Value"),
                     F.lit("reference").alias("Reason")))

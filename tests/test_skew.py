@@ -6,6 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark import schema as S
+from tallyspark.operators.quality import dangling_references, repeated_values
 from tallyspark.plans import quality, reports
 from tallyspark.sources.parquet import read_table
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -40,3 +42,20 @@ def test_hot_key_is_reduced_before_the_shuffle(spark, skewed):
     above = [ln for ln in lines[:scan] if "Exchange" in ln or "HashAggregate" in ln]
     # Nearest the scan: a partial aggregate, then the first shuffle.
     assert "partial_sum" in above[-1] and "Exchange hashpartitioning" in above[-2]
+
+
+def test_rows_of_one_bad_value_meet_in_several_tasks(spark):
+    rows = spark.range(4000).select(F.col("id").alias("PaymentID"), F.lit(-1).cast("long").alias("CategoryID"))
+    categories = spark.range(5).select(F.col("id").alias("CategoryID"))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        for found, n in ((repeated_values(rows, "PaymentID", "CategoryID"), 3999),
+                         (dangling_references(rows, S.PAYMENTS, {"CategoryID": (categories, "CategoryID")}), 4000)):
+            sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == n and max(sizes) < n / 2
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
