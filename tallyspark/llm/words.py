@@ -42,11 +42,11 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's hash, in order, and the offsets of each text's words."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash, in order, and the offsets of each text's words; ``most`` cuts words as in ``word_spans``."""
     if len(data) == 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    starts, lengths = word_spans(data, offsets)
+    starts, lengths = word_spans(data, offsets, most)
     at = np.searchsorted(starts, offsets).astype(np.int64)
     if len(starts) == 0:
         return np.zeros(0, dtype=np.uint64), at
@@ -59,8 +59,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(np.add.reduceat(_BYTE_VALUES[kept] * powers[place], begins) + lengths.astype(np.uint64)), at
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins and how many bytes it has."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and how many bytes it has.
+
+    With ``most`` (at least 7), a word of more bytes is cut between characters
+    into pieces of at most so many, and each piece counts as a word.
+    """
     inside = _IN_WORD[data]
     first, last = inside.copy(), inside.copy()
     if len(data):
@@ -69,7 +73,21 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         cut = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
         first[cut], last[cut - 1] = inside[cut], inside[cut - 1]
     starts = np.flatnonzero(first)
-    return starts, np.flatnonzero(last) + 1 - starts
+    lengths = np.flatnonzero(last) + 1 - starts
+    return (starts, lengths) if most is None else _cut(data, starts, lengths, most)
+
+
+def _cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    # A border moves back by up to three bytes to the start of its character, which lengthens the piece after it.
+    step = most - 3
+    pieces = np.where(lengths > most, -(-lengths // step), 1)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begins, ends = np.repeat(starts, pieces) + nth * step, np.repeat(starts + lengths, pieces)
+    for _ in range(3):
+        begins -= (nth > 0) & (data[begins] & 0xC0 == 0x80)
+    inner = np.flatnonzero(nth > 0)
+    ends[inner - 1] = begins[inner]
+    return begins, ends - begins
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:

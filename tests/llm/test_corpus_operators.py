@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (fingerprints, language_model, mixing, near_duplicates, packing, token_counts, toxicity,
                             training_order, url_filter, vector_search)
+from tallyspark.llm.words import string_bytes, word_hashes, word_spans
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 SCHEMA = "doc_id long, text string, source string"
@@ -202,6 +204,26 @@ def test_toxicity_on_texts_kept_from_training(spark, nothing):
     assert toxicity.learn_toxicity(docs, docs.where("toxic = 1")) is None
 
 
+def test_toxicity_reads_long_runs_without_spaces_to_their_end():
+    # Invented runs of characters; a repeated pair stands for a toxic passage, always after the first 200 bytes.
+    r = random.Random(6)
+    run = lambda n: "".join(chr(r.randrange(0x4E00, 0x4E40)) for _ in range(n))
+    labels = np.array([i % 2 for i in range(400)], dtype=float)
+    texts = pa.array([run(r.randrange(70, 90)) + ("\u6f22\u5b57" * 40 if toxic else run(80)) + run(20) for toxic in labels])
+    model = toxicity.train(texts[:300], labels[:300], 0.5, steps=200)
+    assert np.mean((model.scores(toxicity.Texts(texts[300:])) >= 0.5) == labels[300:]) > 0.95
+
+
+def test_long_words_are_cut_between_characters():
+    texts = ["a" * 64, "b" * 65, "\u00e9x\u6f22\U0001f600" * 50 + " c", "", "d" * 500]
+    data, offsets = string_bytes(pa.array(texts))
+    starts, lengths = word_spans(data, offsets, 64)
+    pieces = [data[a : a + n].tobytes().decode() for a, n in zip(starts, lengths)]
+    assert "".join(pieces) == "".join(texts).replace(" ", "") and 0 < lengths.min() and lengths.max() <= 64
+    hashes, ends = word_hashes(data, offsets, 64)
+    assert len(hashes) == len(pieces) == ends[-1] and ends[1] == 1 and hashes[0] == word_hashes(data, offsets)[0][0]
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["http://A.net/en", "https://example.net/en/1", "x.example.com/de/", "http://x.example.com/de/?a=1", "http://notexample.com/de/",
             "http://b.ORG/fr/#x", "http://net", None, "", "http://", "ftp://a.b.net/?q"]
