@@ -130,6 +130,25 @@ def test_mix_meets_its_targets(corpus, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_meets_the_targets_of_small_sources_in_many_shards(spark):
+    # Invented words: one large source, and two with a few short texts in each of about 60 shards or in some of them.
+    rows = [(i, "lorem ipsum " * 40, "large") for i in range(700)]
+    rows += [(1000 + i, "dolor " * (i % 6 + 1), "short") for i in range(90)] + [(2000 + i, "sit", "tiny") for i in range(5)]
+    taken, sizes, targets = Counter(), Counter(), {}
+    for r in mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), shard_words=1000).collect():
+        assert 0 <= r.taken <= 2 * r.size
+        taken[r.source] += r.taken
+        sizes[r.source] += r.size
+        targets[r.source] = r.target
+    assert taken["short"] == 2 * sizes["short"] and taken["tiny"] == 2 * sizes["tiny"]
+    assert all(abs(taken[s] - targets[s]) <= 32 for s in targets)
+
+
+def test_quotas_are_blocks_within_the_sources():
+    assert mixing.source_quotas([1000, 10, 0], [1000.0, 20.0, 0.0], 2, 32) == [992, 20, 0]
+    assert mixing.source_quotas([], [], 2, 32) == []
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients():
     r = random.Random(1)
     for _ in range(50):
