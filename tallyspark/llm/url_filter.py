@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.corpus import read_corpus
+from tallyspark.llm.corpus import read_corpus, small_or_shuffled, stored
 
 FEATURES = ["url_length", "host_length", "host_parts", "path_depth", "digit_ratio", "entropy", "parameters",
             "hyphens", "suffix_share", "suffix_blocked"]
@@ -63,7 +63,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
     The longest fitting rule decides. Other addresses go to gradient-boosted
     trees, trained with the addresses that the rules block as one class and
     all others as the other, on a sample of about ``train_rows`` addresses.
-    The statistics of host suffixes cover every row. Where nothing is blocked,
+    The statistics of host suffixes cover every row and every suffix; one seen
+    once or twice counts as blocked as often as all addresses, since its own
+    share would only repeat the class to be learnt. Where nothing is blocked,
     or everything, the trees have nothing to tell apart: without a rule,
     ``allow`` is the verdict. Null and malformed addresses are judged like an
     empty one, and repeated rows alike. Columns of ``pages`` with the names of
@@ -78,13 +80,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
     rows, blocked = judged.agg(F.count(F.lit(1)), F.sum("_blocked")).first()
     decided = judged.withColumn("_says", F.lit("allow"))
     if rows and 0 < blocked < rows:
-        # Suffixes seen once or twice say nothing about others like them, and leaving them out bounds the table.
-        suffixes = (judged.groupBy("_suffix").agg(F.count(F.lit(1)).alias("_n"), F.avg("_blocked").alias("suffix_blocked"))
-                    .where(F.col("_n") >= max(3, rows / 10_000))
-                    .select("_suffix", (F.col("_n") / rows).alias("suffix_share"), "suffix_blocked"))
-        described = (judged.join(F.broadcast(suffixes), "_suffix", "left")  # at most 10,000 rows
-                     .withColumns({"suffix_share": F.coalesce("suffix_share", F.lit(0.0)),
-                                   "suffix_blocked": F.coalesce("suffix_blocked", F.lit(blocked / rows))})
+        suffixes = stored(judged.groupBy("_suffix").agg(F.count(F.lit(1)).alias("_n"), F.avg("_blocked").alias("_share"))
+                          .select("_suffix", (F.col("_n") / rows).alias("suffix_share"),
+                                  F.when(F.col("_n") > 2, F.col("_share")).otherwise(blocked / rows).alias("suffix_blocked")), "suffixes")
+        described = (judged.join(small_or_shuffled(suffixes, 100), "_suffix")
                      .withColumns(lexical_features(F.col(url), F.col("_host"), F.col("_path"))))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(described)
         sample = vectors.where(F.pmod(F.xxhash64(F.lit(seed), F.col(url)), F.lit(1_000_000)) < 1e6 * train_rows / rows)

@@ -253,3 +253,12 @@ def test_url_rules_and_learnt_verdicts(spark):
     assert (found[3].host, found[3].path, found[2].host, found[7].path) == ("x.example.com", "/de/", "", "")
     assert {r.verdict for r in found.values()} == {"allow", "block"}
     assert url_filter.judge_urls(pages.limit(0), url_filter.RULES).count() == 0
+
+
+def test_url_verdicts_know_rare_suffixes(spark):
+    # Addresses made up for the test, all written alike; half of the rare suffixes are mostly blocked.
+    suffixes = ["ab", "ac", "ad", "ae", "af", "bc", "bd", "be", "bf", "cd"]
+    urls = [f"http://h.{s}/{path}" for s in suffixes for path in ["xq"] * 4 + ["yq"]]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string").union(spark.range(60_000).select(F.lit("http://h.com/xq")))
+    found = url_filter.judge_urls(pages, [(f"{s}/x", "block") for s in suffixes[:5]], trees=3).where("path = '/yq'").collect()
+    assert {r.host[2:]: r.verdict for r in found} == {s: "block" if i < 5 else "allow" for i, s in enumerate(suffixes)}
