@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from tallyspark.llm import (fingerprints, language_model, mixing, near_duplicates, packing, token_counts, toxicity,
                             training_order, url_filter, vector_search)
 from tallyspark.llm.words import string_bytes, word_hashes, word_spans
@@ -66,6 +67,17 @@ def test_near_duplicates_match_all_pairs(corpus, nothing):
     assert near_duplicates.similar_groups(nothing).count() == 0
 
 
+def test_one_of_each_group_stays_with_or_without_ids(spark):
+    # Invented texts: exact and near copies, some without an id.
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, long, "a"), (None, long, "b"), (None, f"{long} end", "c"), (7, "lorem ipsum", "a"), (None, "lorem ipsum", "a"),
+            (8, "dolor", "a"), (9, "Dolor", "a"), (None, "sit amet", "a"), (None, "", "a"), (None, "", "a"), (None, None, "a")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert len([r for r in kept if r.text and r.text.startswith(long)]) == 1
+    rest = sorted((r.doc_id or 0, r.text or "") for r in kept if not (r.text or "").startswith(long))
+    assert rest == [(0, ""), (0, ""), (0, ""), (0, "sit amet"), (7, "lorem ipsum"), (8, "dolor")]
+
+
 def test_fingerprints_follow_edits(corpus, nothing):
     rows, docs = corpus
     lexicon = fingerprints.learn_lexicon(docs)
