@@ -19,7 +19,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[32, *range(9, 14)]] = False
-_BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 256, dtype=np.uint64)[_LOWER]
+_CASED_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 256, dtype=np.uint64)
+_BYTE_VALUES = _CASED_VALUES[_LOWER]
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -47,16 +48,38 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, most: int | None = None)
     if len(data) == 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     starts, lengths = word_spans(data, offsets, most)
-    at = np.searchsorted(starts, offsets).astype(np.int64)
-    if len(starts) == 0:
-        return np.zeros(0, dtype=np.uint64), at
+    return span_hashes(data, lengths), np.searchsorted(starts, offsets).astype(np.int64)
+
+
+def span_hashes(data: np.ndarray, lengths: np.ndarray, by_case: bool = False) -> np.ndarray:
+    """The hashes of all words of ``data``, which have these lengths; ``by_case`` tells A-Z from a-z."""
+    if len(lengths) == 0:
+        return np.zeros(0, dtype=np.uint64)
     kept = data[_IN_WORD[data]]
     begins = np.cumsum(lengths) - lengths
     place = np.arange(len(kept), dtype=np.int64) - np.repeat(begins, lengths)
     powers = np.full(int(lengths.max()), _STEP, dtype=np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    return mix(np.add.reduceat(_BYTE_VALUES[kept] * powers[place], begins) + lengths.astype(np.uint64)), at
+    values = _CASED_VALUES if by_case else _BYTE_VALUES
+    return mix(np.add.reduceat(values[kept] * powers[place], begins) + lengths.astype(np.uint64))
+
+
+def join_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, lengths: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """Each text's ``kept`` words joined by one space; ``starts`` and ``lengths`` are those of all words."""
+    text = np.searchsorted(offsets, starts[kept], side="right") - 1
+    gap = np.append(text[1:] == text[:-1], False)[: len(text)]
+    # Between two words of a text stands at least one byte that is in neither; the first one becomes the space.
+    ends = starts[kept] + lengths[kept]
+    marks = np.zeros(len(data) + 1, dtype=np.int8)
+    marks[starts[kept]] += 1
+    marks[ends] -= 1
+    taken = np.cumsum(marks[:-1], dtype=np.int8).astype(bool)
+    taken[ends[gap]] = True
+    out = data.copy()
+    out[ends[gap]] = 32
+    at = np.concatenate([np.zeros(1, np.int64), np.cumsum(np.bincount(text, lengths[kept] + gap, len(offsets) - 1)).astype(np.int64)])
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(at), pa.py_buffer(out[taken])).cast(pa.string())
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
