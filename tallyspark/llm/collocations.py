@@ -26,7 +26,7 @@ from tallyspark.llm.corpus import read_corpus, stored
 from tallyspark.llm.words import mix, slices, span_hashes, string_bytes, word_spans
 
 #: Bytes of text that a task turns into one graph, and that a bucket's counts come from.
-GRAPH_BYTES, BUCKET_BYTES = 8 * 2**20, 16 * 2**20
+GRAPH_BYTES, BUCKET_BYTES = 3 * 2**20, 8 * 2**20
 #: A-Z lower-cased; all that ends a piece as a line feed.
 _READ = np.arange(256, dtype=np.uint8)
 _READ[65:91] += 32
@@ -63,6 +63,7 @@ def phrase_graph(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np
     weights[first] = weight
     kept = np.repeat(weights > 0, size)
     left = np.repeat(size, size)[kept] - place[kept]  # words from here to the end of the piece
+    del place, piece
     weights = np.repeat(weights, size)[kept]
     _, at, code = np.unique(hashes[kept], return_index=True, return_inverse=True)
     starts, lengths = starts[kept], lengths[kept]
