@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
@@ -49,12 +49,13 @@ def _first_by_value(df: DataFrame, column: str, order_col: str) -> DataFrame:
     return (df.join(firsts, column).where(F.col(order_col) == F.col("_first")).drop("_first"))
 
 
-def append_rows(existing: DataFrame, batch: DataFrame, table: str, order_col: str) -> Change:
+def append_rows(existing: DataFrame, batch: DataFrame, table: str, order_col: str, floor: Column | None = None) -> Change:
     """Append ``batch`` (ordered by ``order_col``) to ``existing`` with new IDs.
 
     A row is rejected when a required column is NULL, or when a unique column
     equals a value already in the table or one of an earlier accepted row.
-    Accepted rows get IDs max+1, max+2, ... in batch order.
+    Accepted rows get IDs max+1, max+2, ... in batch order, ``floor`` being the
+    largest ID so far if it is known.
     """
     t = S.table(table)
     rows = with_defaults(batch, table).withColumn("_missing", missing_columns(batch, table, REQUIRED[t.name]))
@@ -70,7 +71,7 @@ def append_rows(existing: DataFrame, batch: DataFrame, table: str, order_col: st
         rejected.append(ok.join(firsts.select(order_col), order_col, "left_anti")
                         .select(order_col, F.lit(f"unique:{col}").alias("Reason")))
         ok = firsts
-    accepted = assign_ids(ok.drop(t.key), [order_col], t.key, max_id(existing, t.key))
+    accepted = assign_ids(ok.drop(t.key), [order_col], t.key, max_id(existing, t.key) if floor is None else floor)
     accepted = accepted.select(*t.column_names, order_col)
     new_table = existing.select(*t.column_names).unionByName(accepted.select(*t.column_names))
     rej = rejected[0]
@@ -223,7 +224,7 @@ def open_accounts(accounts: DataFrame, debts: DataFrame, bills: DataFrame, batch
     return change, debts_out, bills_out, report
 
 
-def intake_revenue(revenue: DataFrame, batch: DataFrame, order_col: str) -> Change:
+def intake_revenue(revenue: DataFrame, batch: DataFrame, order_col: str, floor: Column | None = None) -> Change:
     """Append revenue entries whose fields are present and whose allocations are valid.
 
     Accepted entries get RevenueIDs after the current maximum in batch order,
@@ -237,7 +238,7 @@ def intake_revenue(revenue: DataFrame, batch: DataFrame, order_col: str) -> Chan
     ok = (tagged.where(F.col("_alloc_ok"))
           .withColumn("Allocations", normalized_allocations())
           .drop("_alloc_ok", "_alloc_reason", MAP_COL))
-    change = append_rows(revenue, ok, "revenue", order_col)
+    change = append_rows(revenue, ok, "revenue", order_col, floor)
     rejected = change.rejected.select(order_col, "Reason").unionByName(bad_alloc)
     return Change(change.accepted, change.table, batch.join(rejected, order_col))
 

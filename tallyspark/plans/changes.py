@@ -37,22 +37,17 @@ def snapshot_day(store: LedgerStore, day: dt.date) -> DataFrame:
     return upsert_history(store, active, [day.strftime("%Y-%m")])
 
 
-def _largest_key(df: DataFrame, key: str) -> int:
-    return df.agg(F.max(key)).first()[0] or 0
-
-
 def append_records(store: LedgerStore, table: str, batch: DataFrame, order_col: str) -> DataFrame:
-    """Append a batch to ``table``; returns the accepted rows as written.
+    """Append a batch to ``table``, whose files so far stay as they are; returns the accepted rows as written.
 
     New IDs are the only ones above the previous largest key, so the
-    appended rows are read back from the written table by that bound.
+    appended rows are read back from the table by that bound.
     """
     existing = store.read(table)
-    key = existing.columns[0]
-    before = _largest_key(existing, key)
-    ch = C.append_rows(existing, batch, table, order_col)
-    store.publish({table: ch.table, f"quarantine_{table}": ch.rejected})
-    return store.read(table).where(F.col(key) > F.lit(before))
+    before = store.largest_id(table)
+    ch = C.append_rows(existing, batch, table, order_col, F.lit(before).cast("long"))
+    store.publish({f"quarantine_{table}": ch.rejected}, appended={table: ch.accepted.select(*existing.columns)})
+    return store.read(table).where(F.col(existing.columns[0]) > F.lit(before))
 
 
 def update_records(store: LedgerStore, table: str, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -95,9 +90,9 @@ def onboard_accounts(store: LedgerStore, batch: DataFrame, order_col: str) -> Da
 def intake_revenue(store: LedgerStore, batch: DataFrame, order_col: str) -> DataFrame:
     """Append valid revenue entries; returns the accepted rows as stored."""
     existing = store.read("revenue")
-    before = _largest_key(existing, "RevenueID")
-    ch = C.intake_revenue(existing, batch, order_col)
-    store.publish({"revenue": ch.table, "quarantine_revenue": ch.rejected})
+    before = store.largest_id("revenue")
+    ch = C.intake_revenue(existing, batch, order_col, F.lit(before).cast("long"))
+    store.publish({"quarantine_revenue": ch.rejected}, appended={"revenue": ch.accepted.select(*existing.columns)})
     return store.read("revenue").where(F.col("RevenueID") > F.lit(before))
 
 

@@ -7,7 +7,9 @@ Spark, so it works on any Hadoop file system) records which folder holds
 each table at each version. One ``publish`` call writes all of its tables
 first and then appends their log rows in a single commit, so readers see
 either none or all of them. Tables never written fall back to a base folder
-of ``<table>.parquet`` files, which is only ever read.
+of ``<table>.parquet`` files, which is only ever read. Rows added to a table
+go to a folder of their own; the new version lists it beside the old folders,
+which stay as they are.
 
 The store assumes one writer at a time per root.
 """
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 
-LOG_SCHEMA = "version long, table string, path string, part string, max_id long"
+LOG_SCHEMA = "version long, table string, path string, part string, max_id long, batch string"
+#: A table in more folders than this is rewritten as one when rows are added.
+MOST_FOLDERS = 64
 
 
 class LedgerStore:
@@ -48,8 +52,9 @@ class LedgerStore:
         """Whether the log records a version of the table."""
         return any(r.table == name for r in self._rows())
 
-    def _log(self) -> list[tuple[int, str, str, str | None]]:
-        return [(r.version, r.table, r.path, r.part) for r in self._rows()]
+    def has_batch(self, batch: str) -> bool:
+        """Whether a version with this batch name was published."""
+        return any(r.batch == batch for r in self._rows())
 
     def max_id(self, name: str) -> int | None:
         """The largest key recorded for a table's latest version, when the writer recorded one."""
@@ -60,24 +65,29 @@ class LedgerStore:
         ids = [r.max_id for r in rows if r.version == latest and r.max_id is not None]
         return max(ids) if ids else None
 
+    def largest_id(self, name: str) -> int:
+        """The largest key of a table, 0 if it has no rows; only read from the rows if no writer recorded it."""
+        known = self.max_id(name)
+        return known if known is not None else self.read(name).agg(F.max(S.table(name).key)).first()[0] or 0
+
     def version(self) -> int:
-        return max((v for v, _, _, _ in self._log()), default=0)
+        return max((r.version for r in self._rows()), default=0)
 
-    def layout(self) -> dict[str, dict[str | None, str]]:
-        """Table name -> {part: folder} of its latest version (part None for an unpartitioned table)."""
-        log = self._log()
+    def layout(self) -> dict[str, dict[str | None, list[str]]]:
+        """Table name -> {part: folders} of its latest version (part None for an unpartitioned table)."""
+        log = self._rows()
         latest: dict[str, int] = {}
-        for v, t, _, _ in log:
-            latest[t] = max(v, latest.get(t, 0))
-        out: dict[str, dict[str | None, str]] = {}
-        for v, t, p, part in log:
-            if v == latest[t]:
-                out.setdefault(t, {})[part] = p
+        for r in log:
+            latest[r.table] = max(r.version, latest.get(r.table, 0))
+        out: dict[str, dict[str | None, list[str]]] = {}
+        for r in log:
+            if r.version == latest[r.table]:
+                out.setdefault(r.table, {}).setdefault(r.part, []).append(r.path)
         return out
 
     def current(self) -> dict[str, list[str]]:
         """Table name -> folders holding its latest version."""
-        return {t: list(parts.values()) for t, parts in self.layout().items()}
+        return {t: [f for folders in parts.values() for f in folders] for t, parts in self.layout().items()}
 
     def has(self, name: str) -> bool:
         return name in self.current()
@@ -95,9 +105,9 @@ class LedgerStore:
                 raise KeyError(f"store has no table {name!r}")
             paths = [f"{self.base}/{name}.parquet"]
         elif parts is not None and None not in layout:
-            paths = [layout[p] for p in parts if p in layout]
+            paths = [f for p in parts for f in layout.get(p, [])]
         else:
-            paths = list(layout.values())
+            paths = [f for folders in layout.values() for f in folders]
         if not paths:
             if declared is None:
                 raise KeyError(f"store has no rows for {name!r} in parts {parts}")
@@ -106,9 +116,12 @@ class LedgerStore:
             # Base tables are read with their declared schema; versions this
             # store wrote are read as written (schema evolution may add columns).
             return self.spark.read.schema(declared.struct).parquet(*paths).select(*declared.column_names)
+        if self.base and any(p.startswith(f"{self.base}/") for p in paths):
+            return self.spark.read.schema(declared.struct).parquet(*paths)
         return self.spark.read.parquet(*paths)
 
-    def publish(self, tables: dict[str, DataFrame], partitioned: dict | None = None) -> int:
+    def publish(self, tables: dict[str, DataFrame], partitioned: dict | None = None,
+                appended: dict[str, DataFrame] | None = None, batch: str | None = None) -> int:
         """Write tables to new folders, then publish them together as one version.
 
         ``partitioned`` maps a table name to (rows, part column, replaced
@@ -117,21 +130,50 @@ class LedgerStore:
         table's current version is carried into the new version by reference,
         unwritten. With a key column, the table's largest key is recorded in the
         log, so the next writer need not scan the carried parts for it.
+
+        ``appended`` maps a table name to rows to add to it. Only they are
+        written; the table's folders so far are carried into the new version.
+        A table kept in parts takes rows with its part column (``_month``).
+
+        ``batch`` names what is published, such as a stream's batch. A name
+        that was published before publishes nothing again.
         """
+        if batch is not None and self.has_batch(batch):
+            return self.version()
         version = self.version() + 1
         token = uuid.uuid4().hex[:12]
         rows = []
+        tables, partitioned = dict(tables), dict(partitioned or {})
+        for name, df in (appended or {}).items():
+            before = self.layout().get(name, {None: [f"{self.base}/{name}.parquet"]} if self.base and name in S.TABLES else {})
+            if len(before.get(None, [])) >= MOST_FOLDERS:
+                tables[name] = self.read(name).unionByName(df)
+                continue
+            path, writer = f"{self.root}/{name}/v{version:06d}-{token}", df.write.mode("errorifexists")
+            if before and None not in before:
+                part_col = next(iter(before.values()))[0].rsplit("/", 1)[1].split("=")[0]
+                writer.partitionBy(part_col).parquet(path)
+                new = {p: f"{path}/{part_col}={p}" for p in sorted(self._written_parts(path, part_col))}
+            else:
+                writer.parquet(path)
+                new = {None: path}
+            top = None
+            if name in S.TABLES:
+                added = self.spark.read.schema(df.schema).parquet(path).agg(F.max(S.table(name).key)).first()[0]
+                top = max(self.largest_id(name) if before else 0, added or 0)
+            rows.extend((version, name, f, p, top) for p, f in new.items())
+            rows.extend((version, name, f, p, top) for p, folders in before.items() for f in folders)
         for name, df in tables.items():
             path = f"{self.root}/{name}/v{version:06d}-{token}"
             df.write.mode("errorifexists").parquet(path)
             rows.append((version, name, path, None, None))
-        for name, spec in (partitioned or {}).items():
+        for name, spec in partitioned.items():
             df, part_col, replaced = spec[:3]
             id_col = spec[3] if len(spec) > 3 else None
             path = f"{self.root}/{name}/v{version:06d}-{token}"
             df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
             written = self._written_parts(path, part_col)
-            keep = {p: f for p, f in self.layout().get(name, {}).items()
+            keep = {p: folders for p, folders in self.layout().get(name, {}).items()
                     if p is not None and p not in set(replaced)}
             top = None
             if id_col is not None:
@@ -141,8 +183,10 @@ class LedgerStore:
                 top = max(known) if known else None
             for part in sorted(written):
                 rows.append((version, name, f"{path}/{part_col}={part}", part, top))
-            rows.extend((version, name, f, p, top) for p, f in sorted(keep.items()) if p not in written)
-        log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+            rows.extend((version, name, f, p, top) for p, folders in sorted(keep.items()) if p not in written for f in folders)
+        if not rows:
+            return version - 1
+        log = self.spark.createDataFrame([(*row, batch) for row in rows], LOG_SCHEMA).coalesce(1)
         log.write.mode("append").json(self.log_path)
         return version
 
@@ -157,13 +201,5 @@ class LedgerStore:
 
     def versions(self) -> DataFrame:
         """The version log as a DataFrame."""
-        return self.spark.createDataFrame(self._log(), LOG_SCHEMA).orderBy("version", "table", "part")
-
-
-def read_or_empty(spark: SparkSession, store: LedgerStore, name: str) -> DataFrame:
-    """A table from the store, or an empty table of its declared schema."""
-    try:
-        return store.read(name)
-    except (KeyError, AnalysisException):
-        return spark.createDataFrame([], S.table(name).struct)
+        return self.spark.createDataFrame(self._rows(), LOG_SCHEMA).orderBy("version", "table", "part")
 

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from tallyspark.plans.changes import open_store, snapshot_day
+from pyspark.sql import functions as F
+
+from tallyspark.plans.changes import append_records, open_store, snapshot_day
+from tallyspark.sources import store as store_module
 from tallyspark.sources.parquet import read_table
 
 
@@ -40,3 +43,47 @@ def test_largest_id_is_recorded(spark, sf0001):
     assert store.max_id("balance_history") == hist.agg({"HistoryID": "max"}).first()[0]
     hist = snapshot_day(store, dt.date(2025, 8, 2))
     assert store.max_id("balance_history") == hist.agg({"HistoryID": "max"}).first()[0]
+
+
+def test_appends_carry_old_folders_over_unwritten(spark, sf0001):
+    store = open_store(spark, sf0001, "store-append")
+    before = read_table(spark, sf0001, "accounts")
+    folders = []
+    for i in range(2):
+        batch = spark.createDataFrame([(1, f"New {i}", "Cash"), (2, None, "Cash")], "o long, AccountName string, AccountType string")
+        added = append_records(store, "accounts", batch, "o")
+        assert [(r.AccountName, r.AccountID) for r in added.collect()] == [(f"New {i}", before.agg({"AccountID": "max"}).first()[0] + i + 1)]
+        folders.append(store.current()["accounts"])
+    assert len(folders[0]) == 2 and set(folders[0]) < set(folders[1]) and f"{sf0001}/accounts.parquet" in folders[0]
+    assert store.read("accounts").count() == before.count() + 2
+    assert store.read("accounts").schema == before.schema
+
+
+def test_many_appends_are_folded_into_one_folder(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 3)
+    store = open_store(spark, sf0001, "store-fold")
+    row = lambda i: spark.createDataFrame([(i, f"c{i}")], "CategoryID long, CategoryName string")
+    for i in range(1001, 1005):
+        store.publish({}, appended={"categories": row(i)})
+    assert len(store.current()["categories"]) == 2
+    assert store.read("categories").count() == read_table(spark, sf0001, "categories").count() + 4
+    assert store.largest_id("categories") == 1004
+
+
+def test_a_named_batch_is_published_once(spark, sf0001):
+    store = open_store(spark, sf0001, "store-batch")
+    row = spark.createDataFrame([(1001, "c")], "CategoryID long, CategoryName string")
+    assert [store.publish({}, appended={"categories": row}, batch=b) for b in ("a", "a", "b")] == [1, 1, 2]
+    assert store.read("categories").where("CategoryID = 1001").count() == 2
+
+
+def test_rows_added_to_a_table_in_parts_join_their_months(spark, sf0001):
+    store = open_store(spark, sf0001, "store-parts")
+    history = snapshot_day(store, dt.date(2025, 6, 30))
+    n, top = history.count(), store.largest_id("balance_history")
+    new = history.limit(40).select((F.col("HistoryID") + top).alias("HistoryID"), "AccountID", "DateRecorded", "Balance",
+                                   F.date_format("DateRecorded", "yyyy-MM").alias("_month"))
+    store.publish({}, appended={"balance_history": new})
+    assert store.is_partitioned("balance_history") and store.read("balance_history").count() == n + 40
+    again = snapshot_day(store, dt.date(2025, 6, 30))
+    assert again.count() == n + 40 and again.select("HistoryID").distinct().count() == n + 40
