@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import changes as C
+from tallyspark.operators.edits import edit_rows
 from tallyspark.session import configure, run_dir
 from tallyspark.sources.store import LedgerStore
 
@@ -56,6 +57,16 @@ def update_records(store: LedgerStore, table: str, updates: DataFrame, key: str,
     return store.read(table)
 
 
+def edit_records(store: LedgerStore, table: str, edits: DataFrame, order_col: str) -> DataFrame:
+    """Apply edits to ``table`` in order under its constraints; returns the whole new table.
+
+    Rejected edits are kept in ``quarantine_<table>_edits`` with a reason.
+    """
+    change = edit_rows(store.read(table), edits, table, order_col)
+    store.publish({table: change.table, f"quarantine_{table}_edits": change.rejected})
+    return store.read(table)
+
+
 def save_budgets(store: LedgerStore, entries: DataFrame) -> DataFrame:
     """Apply (CategoryID, AmountText) entries to the budget; returns the whole new budget."""
     store.publish({"budget": C.upsert_budgets(store.read("budget"), entries)})
