@@ -48,6 +48,16 @@ def format_money(c) -> Column:
 
 
 def parse_whole_number(c) -> Column:
-    """Whole-number text to BIGINT: '10', ' 10', '10.0' and '1e3' parse; '10.5' is NULL."""
-    d = parse_number(c, "decimal(38,18)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    """Whole-number text to BIGINT: '10', ' 10', '10.0' and '1e3' parse; '10.5' is NULL.
+
+    Whether a number is whole is read from its digits, however many it has.
+    """
+    text = strip_white(c)
+    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    fraction = F.rtrim(F.regexp_extract(text, r"\.([0-9]*)", 1), F.lit("0"))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    significant = F.rtrim(digits, F.lit("0"))
+    # The power of ten of the last digit that isn't 0.
+    last = F.when(fraction != "", -F.length(fraction)).otherwise(F.length(digits) - F.length(significant)) + exponent
+    zero = (fraction == "") & (significant == "")
+    return F.when(zero | (last >= 0), parse_number(c, "decimal(38,0)").try_cast("bigint"))

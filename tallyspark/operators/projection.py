@@ -6,31 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
-from tallyspark.functions.allocations import MAP_COL, allocation_check, with_allocation_map
+from tallyspark.functions.allocations import ACCOUNT_KEY, MAP_COL, allocation_check, with_allocation_map
 from tallyspark.operators.reports import debt_accounts
 
 M = S.MONEY
 
 
-def allocate_revenue(revenue: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Credit accounts their share of revenue under valid allocations.
+def revenue_credits(revenue: DataFrame) -> DataFrame:
+    """``AccountID``, ``RevenueID``, ``DateReceived`` and ``Credit`` for each entry of a valid allocation that credits an account.
 
-    Each positive entry of a valid row whose key is an AccountID in plain
-    digits credits round(Amount x percent / 100, 2), halves away from zero.
-    Credits are summed per account (a partial aggregate, so a shared account
-    collapses map-side) before meeting the accounts table.
+    A positive entry whose key is an AccountID in plain digits credits
+    round(Amount x percent / 100, 2), halves away from zero.
     """
-    parsed = with_allocation_map(revenue.select("RevenueID", "Amount", "Allocations"))
+    parsed = with_allocation_map(revenue.select("RevenueID", "DateReceived", "Amount", "Allocations"))
     # The validity test sits inside the generator (an invalid row explodes to
     # nothing) rather than in a Filter, which the optimizer would push below
     # the parse and so evaluate the JSON parse once more per reference.
     valid_map = F.when(allocation_check("Allocations")["Valid"], F.col(MAP_COL))
-    entries = (parsed.select("Amount", F.explode(valid_map).alias("AccountKey", "_v"))
-               .select("Amount", "AccountKey", F.col("_v.num").alias("Value"))
-               .where((F.col("Value") > 0) & F.col("AccountKey").rlike(r"^(0|[1-9][0-9]*)$")))
-    credits = entries.select(F.col("AccountKey").try_cast("bigint").alias("AccountID"),
-                             F.round(F.col("Amount") * F.col("Value") / 100, 2).alias("Credit"))
-    per_account = credits.groupBy("AccountID").agg(F.sum("Credit").cast(M).alias("Credited"))
+    entries = (parsed.select("RevenueID", "DateReceived", "Amount", F.explode(valid_map).alias("AccountKey", "_v"))
+               .select("RevenueID", "DateReceived", "Amount", "AccountKey", F.col("_v.num").alias("Value"))
+               .where((F.col("Value") > 0) & F.col("AccountKey").rlike(ACCOUNT_KEY)))
+    # Amount x percent is the credit in cents. Cut to 16 decimals, the percent keeps the product exact within 38 digits.
+    percent = (F.floor("Value", F.lit(16))).cast("decimal(19,16)")
+    cents = F.round(F.col("Amount") * percent, 0)
+    return entries.select(F.col("AccountKey").try_cast("bigint").alias("AccountID"), "RevenueID", "DateReceived", (cents / 100).cast(M).alias("Credit"))
+
+
+def allocate_revenue(revenue: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Credit accounts their share of revenue under valid allocations (see ``revenue_credits``).
+
+    Credits are summed per account (a partial aggregate, so a shared account
+    collapses map-side) before meeting the accounts table.
+    """
+    per_account = revenue_credits(revenue).groupBy("AccountID").agg(F.sum("Credit").cast(M).alias("Credited"))
     return (per_account.join(accounts.select("AccountID", "Balance"), "AccountID")
             .select("AccountID", "Credited", (F.col("Balance") + F.col("Credited")).cast(M).alias("NewBalance")))
 

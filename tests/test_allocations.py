@@ -6,6 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from tallyspark.functions.allocations import check_allocations, normalized_allocations, with_allocation_map
+from tallyspark.functions.money import parse_whole_number
+from tallyspark.operators.projection import revenue_credits
 from tallyspark.plans import columns as C
 from tallyspark.plans import projection as PR
 from tallyspark.sources.parquet import read_table
@@ -113,3 +116,40 @@ def test_allocate_revenue(spark, revenue_dir):
             credited[int(k)] = credited.get(int(k), Decimal(0)) + c
     got = {r.AccountID: (r.Credited, r.NewBalance) for r in PR.allocate_revenue(spark, revenue_dir).collect()}
     assert got == {a: (c, balances[a] + c) for a, c in credited.items()}
+
+
+# Made-up texts: valid ones, those that only look like one object, and percents of many digits or sizes.
+STRICT = {
+    '{"1":100}],[{"2":5}': (False, None, "malformed"), '{"1":100},"w":{"2":5}': (False, None, "malformed"), '{"1":100} x}': (False, None, "malformed"),
+    '{"1":100}': (True, Decimal(100), None), '{"1": 99.49999999999}': (False, Decimal("99.5"), "total"), '{"1": 99.5}': (True, Decimal("99.5"), None),
+    '{"1": 0.00000000001}': (False, Decimal(0), "total"), '{"1": 1e40}': (False, None, "total"), '{"1": -1e40}': (True, Decimal(0), None),
+    '{"1": "100.50000000000000001"}': (False, Decimal("100.5"), "total"), '{"1": 900000000, "2": 900000000}': (False, None, "total"),
+}
+
+
+def test_odd_texts_and_percents_are_read_exactly(spark):
+    rows = spark.createDataFrame(list(enumerate(STRICT)), "RevenueID long, Allocations string")
+    found = {r.RevenueID: (r.Valid, r.PositiveTotal, r.Reason) for r in check_allocations(rows).collect()}
+    assert found == dict(enumerate(STRICT.values()))
+
+
+@pytest.mark.parametrize("amount, percents, credits", [
+    ("0.01", {"1": "49.99999999", "2": "50.00000001"}, {1: "0.00", 2: "0.01"}), ("0.01", {"1": "50", "2": "50"}, {1: "0.01", 2: "0.01"}),
+    ("-0.03", {"1": "50", "2": "50"}, {1: "-0.02", 2: "-0.02"}), ("9999999999999999.99", {"1": "100"}, {1: "9999999999999999.99"}),
+    ("10", {"1": 1e40}, {}), ("5.00", {"1": "33.3", "2": "66.7", "01": 0}, {1: "1.67", 2: "3.34"})])
+def test_credits_are_rounded_once(spark, amount, percents, credits):
+    row = spark.createDataFrame([(1, Decimal(amount), None, json.dumps(percents))], "RevenueID long, Amount decimal(18,2), DateReceived date, Allocations string")
+    assert {r.AccountID: str(r.Credit) for r in revenue_credits(row).collect()} == credits
+
+
+def test_normalised_allocations_keep_their_numbers(spark):
+    row = spark.createDataFrame([(' {"1": 60.0, "2": "39.99999999999", "3": " +1 ", "4": 0, "5": ""} ',), (None,)], "Allocations string")
+    found = [r[0] for r in with_allocation_map(row).select(normalized_allocations()).collect()]
+    assert json.loads(found[0], parse_float=Decimal) == {"1": 60, "2": Decimal("39.99999999999"), "3": 1} and found[1] == "{}"
+
+
+def test_whole_numbers_are_told_by_their_digits(spark):
+    texts = {"10": 10, " 10.0": 10, "1e3": 1000, "10.5": None, "10.0000000000000000000001": None, "1200e-2": 12, "1250e-2": None, "0e-5": 0,
+             "1.25e2": 125, "-7.": -7, ".0": 0, "": None, "x": None, "1e30": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_whole_number("t")).collect()
+    assert {r[0]: r[1] for r in rows} == texts
