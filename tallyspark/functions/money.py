@@ -53,6 +53,7 @@ def parse_whole_number(c) -> Column:
     Whether a number is whole is read from its digits, however many it has.
     """
     text = strip_white(c)
+    plain = _col(c).rlike("^[0-9]{1,18}$")  # most are, and need no closer look
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
     fraction = F.rtrim(F.regexp_extract(text, r"\.([0-9]*)", 1), F.lit("0"))
     exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
@@ -60,4 +61,4 @@ def parse_whole_number(c) -> Column:
     # The power of ten of the last digit that isn't 0.
     last = F.when(fraction != "", -F.length(fraction)).otherwise(F.length(digits) - F.length(significant)) + exponent
     zero = (fraction == "") & (significant == "")
-    return F.when(zero | (last >= 0), parse_number(c, "decimal(38,0)").try_cast("bigint"))
+    return F.when(plain, _col(c).try_cast("bigint")).when(zero | (last >= 0), parse_number(c, "decimal(38,0)").try_cast("bigint"))
