@@ -22,6 +22,7 @@ _IN_WORD[[32, *range(9, 14)]] = False
 _CASED_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _BYTE_VALUES = _CASED_VALUES[_LOWER]
 _STEP = 0x9E3779B97F4A7C15
+_AT_ONCE = 2**20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,14 +56,20 @@ def span_hashes(data: np.ndarray, lengths: np.ndarray, by_case: bool = False) ->
     """The hashes of all words of ``data``, which have these lengths; ``by_case`` tells A-Z from a-z."""
     if len(lengths) == 0:
         return np.zeros(0, dtype=np.uint64)
-    kept = data[_IN_WORD[data]]
-    begins = np.cumsum(lengths) - lengths
-    place = np.arange(len(kept), dtype=np.int64) - np.repeat(begins, lengths)
+    kept, ends = data[_IN_WORD[data]], np.cumsum(lengths)
+    values = _CASED_VALUES if by_case else _BYTE_VALUES
     powers = np.full(int(lengths.max()), _STEP, dtype=np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    values = _CASED_VALUES if by_case else _BYTE_VALUES
-    return mix(np.add.reduceat(values[kept] * powers[place], begins) + lengths.astype(np.uint64))
+    sums, i = np.empty(len(lengths), np.uint64), 0
+    while i < len(lengths):  # some words at a time, as each byte takes several numbers of eight
+        at = int(ends[i] - lengths[i])
+        j = max(i + 1, int(np.searchsorted(ends, at + _AT_ONCE, side="right")))
+        begins = ends[i:j] - lengths[i:j] - at
+        place = np.arange(int(ends[j - 1]) - at) - np.repeat(begins, lengths[i:j])
+        sums[i:j] = np.add.reduceat(values[kept[at : int(ends[j - 1])]] * powers[place], begins)
+        i = j
+    return mix(sums + lengths.astype(np.uint64))
 
 
 def join_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, lengths: np.ndarray, kept: np.ndarray) -> pa.Array:

@@ -233,6 +233,11 @@ def test_toxicity_on_texts_kept_from_training(spark, nothing):
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(odd, model).collect())
     assert toxicity.score_toxicity(nothing, model).count() == 0
     assert toxicity.learn_toxicity(docs, docs.where("toxic = 1")) is None
+    # A text too long for the sample is left out, and the others still teach.
+    longer = docs.unionByName(spark.createDataFrame([(1000, "grumbus " * 50_000, "s", 1)], docs.schema))
+    assert np.array_equal(toxicity.learn_toxicity(longer, longer.select("doc_id", "toxic"), most_bytes=300_000).vocabulary,
+                          toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic")).vocabulary)
+    assert toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic"), most_bytes=0) is None
 
 
 def test_toxicity_reads_long_runs_without_spaces_to_their_end():
