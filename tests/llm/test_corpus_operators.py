@@ -279,3 +279,17 @@ def test_url_verdicts_know_rare_suffixes(spark):
     pages = spark.createDataFrame([(u,) for u in urls], "url string").union(spark.range(60_000).select(F.lit("http://h.com/xq")))
     found = url_filter.judge_urls(pages, [(f"{s}/x", "block") for s in suffixes[:5]], trees=3).where("path = '/yq'").collect()
     assert {r.host[2:]: r.verdict for r in found} == {s: "block" if i < 5 else "allow" for i, s in enumerate(suffixes)}
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+def test_encoders_forget_long_stretches_and_start_afresh(monkeypatch):
+    from tallyspark.llm import token_ids
+
+    encoder = token_ids.TokenIds(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    texts = ["one two " + "long" * 50, "two\nthree", "", "漢字" * 200]
+    first = encoder.encode(texts)
+    assert set(encoder.known) == {"", "one", "two", "three"} and encoder.size > 0
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 1)
+    assert encoder.encode(texts) == first
+    plain = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in first] == [x.ids for x in plain]
