@@ -205,14 +205,16 @@ def open_accounts(accounts: DataFrame, debts: DataFrame, bills: DataFrame, batch
     n_bills = routed.where(F.col("DetailTable") == "Bills").select(F.count(F.lit(1))).scalar()
     rank = F.col("_ord") - F.when(F.col("DetailTable") == "Debts", n_bills).otherwise(F.lit(0))
     numbered = numbered.withColumn("_rank", rank)
+    # A default fills a field that the batch leaves out, not one that it sets to NULL.
+    given = lambda name: F.col(f"Detail.{name}") if name in batch.schema["Detail"].dataType.names else F.lit(0)
     new_debts = numbered.where(F.col("DetailTable") == "Debts").select(
         (F.col("_rank") + max_id(debts, "DebtID")).cast("long").alias("DebtID"), "AccountID",
-        F.coalesce("Detail.InterestRate", F.lit(0)).cast(S.RATE).alias("InterestRate"),
-        F.coalesce("Detail.MinimumPayment", F.lit(0)).cast(S.MONEY).alias("MinimumPayment"),
+        given("InterestRate").cast(S.RATE).alias("InterestRate"),
+        given("MinimumPayment").cast(S.MONEY).alias("MinimumPayment"),
         F.col("Detail.DueDate").cast("date").alias("DueDate"))
     new_bills = numbered.where(F.col("DetailTable") == "Bills").select(
         (F.col("_rank") + max_id(bills, "BillID")).cast("long").alias("BillID"), "AccountID",
-        F.coalesce("Detail.EstimatedAmount", F.lit(0)).cast(S.MONEY).alias("EstimatedAmount"),
+        given("EstimatedAmount").cast(S.MONEY).alias("EstimatedAmount"),
         F.col("Detail.DueDay").cast("int").alias("DueDate"))
     routed = (new_debts.select("AccountID", F.lit("Debts").alias("DetailTable"), F.col("DebtID").alias("DetailID"))
               .unionByName(new_bills.select("AccountID", F.lit("Bills").alias("DetailTable"),

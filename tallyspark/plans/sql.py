@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +10,24 @@ from tallyspark import schema as S
 from tallyspark.session import configure
 from tallyspark.sources.parquet import read_ledger
 
-_READ_ONLY = re.compile(r"^\s*(\(\s*)*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
-# Statements that may follow WITH or FROM and write.
-_WRITES = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|DELETE\s+FROM|MERGE\s+INTO|UPDATE\s+\S+(\s+\S+)?\s+SET)\b", re.IGNORECASE)
-_QUOTED = re.compile(r"'(\\.|[^'\\])*'|\"(\\.|[^\"\\])*\"|`[^`]*`", re.DOTALL)
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
+# What Spark's parser makes of statements that do more than query.
+_ACTIONS = ("org.apache.spark.sql.catalyst.plans.logical.Command", "org.apache.spark.sql.catalyst.plans.logical.ParsedStatement",
+            "org.apache.spark.sql.catalyst.plans.logical.InsertIntoDir", "org.apache.spark.sql.catalyst.plans.logical.CompoundPlanStatement")
+
+
+def is_query(spark: SparkSession, statement: str) -> bool:
+    """Whether a statement only queries, by the plan that Spark parses from it; bad syntax raises."""
+    jvm = spark.sparkContext._jvm
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    actions = [jvm.java.lang.Class.forName(name, False, loader) for name in _ACTIONS]
+    nodes = [spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)]
+    while nodes:
+        node = nodes.pop()
+        if any(action.isInstance(node) for action in actions):
+            return False
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return True
 
 
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str, args: dict | None = None,
@@ -25,8 +37,7 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str, args:
     Each table is visible under its snake_case name and its ledger name.
     Statements that are not queries are refused; writes are separate jobs.
     """
-    bare = _COMMENTS.sub(" ", _QUOTED.sub(" x ", query))
-    if not _READ_ONLY.match(bare) or _WRITES.search(bare):
+    if not is_query(spark, query):
         raise ValueError("only read-only queries are allowed")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark import schema as S
 from tallyspark.operators import reports as R
 from tallyspark.plans.changes import upsert_history
 from tallyspark.session import configure, run_dir
@@ -67,13 +68,19 @@ def stream_balance_snapshots(spark: SparkSession, ledger_dir: str, work_root: st
 
 def payment_stream_ingest(spark: SparkSession, ledger_dir: str, work_root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Validated payments from the payments stream, each PaymentID once; invalid rows quarantined."""
+    """Take the payments stream into a ledger that starts without payments; returns its payments table.
+
+    The ledger is the store under ``work_root``; invalid rows are quarantined
+    there. A later run with the same ``work_root`` goes on where this one ended.
+    """
     configure(spark)
     work_root = work_root or run_dir(spark, "payment_stream_ingest")
-    t = read_ledger(spark, ledger_dir, ["accounts", "categories"])
-    J.payment_ingest_queries(_payments(spark, ledger_dir, max_files_per_trigger), t["accounts"], t["categories"],
-                             f"{work_root}/payments", f"{work_root}/quarantine", f"{work_root}/checkpoint")
-    return spark.read.parquet(f"{work_root}/payments")
+    store = LedgerStore(spark, f"{work_root}/store", base=ledger_dir)
+    if not store.has_version("payments"):
+        store.publish({"payments": spark.createDataFrame([], S.PAYMENTS.struct)})
+    J.payment_ingest_query(_payments(spark, ledger_dir, max_files_per_trigger), store.read("accounts"), store.read("categories"),
+                           store, f"{work_root}/checkpoint")
+    return store.read("payments")
 
 
 PAYMENT_STREAM_INGEST_SQL = """

@@ -11,8 +11,8 @@ checkpoint folder, so a stopped query resumes where it left off.
   (account, UTC day) and appended; the winner over all batches is the same
   whatever the batch boundaries or redeliveries, so no streaming state (and
   no lateness limit) is needed.
-* Payment ingest: a stateless stream-static validation into two exactly-once
-  file sinks, valid rows and quarantine.
+* Payment ingest: each micro-batch is checked against accounts and categories
+  and added to the ledger's own payments table as one named version.
 
 ``foreachBatch`` outputs are written once per batch ID: a replayed batch
 whose output is already committed is skipped, so a restart never repeats it.
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 from tallyspark.functions.dates import month_start, utc_date
+from tallyspark.sources.store import LedgerStore
 
 
 def table_stream(spark: SparkSession, ledger_dir: str, table: str, files: str | None = None,
@@ -181,17 +182,21 @@ def classify_payments(payments: DataFrame, accounts: DataFrame, categories: Data
     return j.select(*S.PAYMENTS.column_names, reason.alias("Reason"))
 
 
-def payment_ingest_queries(payments: DataFrame, accounts: DataFrame, categories: DataFrame,
-                           ledger_sink: str, quarantine_sink: str, checkpoint: str,
-                           available_now: bool = True, wait: bool = True):
-    """Two exactly-once file sinks: valid payments into the ledger, invalid ones into quarantine."""
-    tagged = classify_payments(payments, accounts, categories)
-    valid = tagged.where(F.col("Reason").isNull()).select(*S.PAYMENTS.column_names)
-    bad = tagged.where(F.col("Reason").isNotNull()).select("PaymentID", "Reason")
-    queries = []
-    for df, sink, name in ((valid, ledger_sink, "valid"), (bad, quarantine_sink, "quarantine")):
-        w = (df.writeStream.outputMode("append").format("parquet").option("path", sink)
-             .option("checkpointLocation", f"{checkpoint}/{name}"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
-    return [_run(q, wait) for q in queries]
+def payment_ingest_query(payments: DataFrame, accounts: DataFrame, categories: DataFrame, store: LedgerStore, checkpoint: str,
+                         available_now: bool = True, wait: bool = True):
+    """Add valid payments to the store's payments table, and invalid ones to ``quarantine_payment_stream``.
+
+    Each micro-batch is checked once, and its rows are published together as
+    one version named after the checkpoint folder and the batch. A batch that
+    is replayed after a stop finds its name in the version log and adds
+    nothing.
+    """
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        tagged = classify_payments(batch, accounts, categories).checkpoint()
+        store.publish({}, appended={"payments": tagged.where("Reason is null").drop("Reason"),
+                                    "quarantine_payment_stream": tagged.where("Reason is not null").select("PaymentID", "Reason")},
+                      batch=f"{checkpoint}#{batch_id}")
+
+    w = payments.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return _run(w.start(), wait)

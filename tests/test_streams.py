@@ -7,9 +7,11 @@ import tempfile
 import pyarrow.parquet as pq
 
 from tallyspark.operators import changes as C
+from tallyspark.operators.reports import budget_vs_actual
 from tallyspark.plans import reports as P
 from tallyspark.plans import streams as ST
 from tallyspark.sources.parquet import read_table
+from tallyspark.sources.store import LedgerStore
 from tallyspark.streaming import jobs as J
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -71,18 +73,26 @@ def test_balance_snapshots_job_merges_history(spark, sf001):
 def test_payment_ingest_restart_exactly_once(spark, sf001):
     folder = _split_into_files(sf001, "payments", 5)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    t = {n: read_table(spark, sf001, n) for n in ("accounts", "categories")}
-    for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
-        J.payment_ingest_queries(J.table_stream(spark, folder, "payments", "payments.part*.parquet", 2),
-                                 t["accounts"], t["categories"], f"{work}/payments", f"{work}/quarantine",
-                                 f"{work}/checkpoint")
-    ingested = spark.read.parquet(f"{work}/payments")
-    assert ingested.count() == ingested.select("PaymentID").distinct().count()
+    t = {n: read_table(spark, sf001, n) for n in ("accounts", "categories", "budget")}
+    store = LedgerStore(spark, f"{work}/store", base=sf001)
+    store.publish({"payments": spark.createDataFrame([], read_table(spark, sf001, "payments").schema)})
+    stream = lambda: J.table_stream(spark, folder, "payments", "payments.part*.parquet", 2)
+    J.payment_ingest_query(stream(), t["accounts"], t["categories"], store, f"{work}/checkpoint")
+    first = store.version()
+    # A stop after publishing and before the stream noted it: the last batch is replayed.
+    last = max((f for f in os.listdir(f"{work}/checkpoint/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{work}/checkpoint/commits/{name}")
+    J.payment_ingest_query(stream(), t["accounts"], t["categories"], store, f"{work}/checkpoint")
+    ingested = store.read("payments")
+    assert store.version() == first == 4
     want = J.classify_payments(read_table(spark, sf001, "payments"), t["accounts"], t["categories"])
     assert_same_rows(rows_of_spark(ingested), rows_of_spark(want.where("Reason IS NULL").drop("Reason")))
     assert_same_rows(rows_of_spark(ingested), rows_of_sql(duck(sf001), ST.PAYMENT_STREAM_INGEST_SQL))
-    quarantine = spark.read.parquet(f"{work}/quarantine")
-    assert quarantine.count() + ingested.count() == read_table(spark, sf001, "payments").count()
+    assert store.read("quarantine_payment_stream").count() + ingested.count() == read_table(spark, sf001, "payments").count()
+    # The ledger's reports see the ingested payments.
+    report = budget_vs_actual(ingested, t["categories"], t["budget"], 2024, 6)
+    assert report.agg({"Actual": "sum"}).first()[0] > 0
 
 
 def test_record_daily_balances_is_idempotent(spark, sf001):

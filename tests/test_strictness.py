@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark import schema as S
 from tallyspark.functions.allocations import check_allocations
 from tallyspark.functions.money import parse_whole_number
 from tallyspark.operators import changes
@@ -47,3 +48,19 @@ def test_streams_read_tables_of_many_files(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/payments.parquet").withColumn("PaymentID", F.col("PaymentID") + 10**9).write.mode("append").parquet(
         f"{tmp_path}/ledger/payments.parquet")
     assert rows(run()) == rows(reports.budget_vs_actual_by_month(spark, f"{tmp_path}/ledger"))
+
+
+def test_a_comment_does_not_hide_a_write(spark, sf0001, tmp_path):
+    hidden = f"WITH a AS (SELECT 1 AS x) -- it's\nINSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet SELECT * FROM a"
+    with pytest.raises(ValueError):
+        sql.sql_query(spark, sf0001, hidden, {})
+    assert not (tmp_path / "out").exists()
+    assert sql.sql_query(spark, sf0001, "/* INSERT INTO x */ SELECT 'DELETE FROM y' AS t, :n AS n -- it's", {"n": 2}).collect() == [("DELETE FROM y", 2)]
+
+
+def test_an_explicit_null_detail_stays_null(spark):
+    frame = lambda name, rows: spark.createDataFrame(rows, S.table(name).struct)
+    batch = spark.createDataFrame([(1, "Card", "Loan", (None, None))], "o long, AccountName string, AccountType string, Detail struct<InterestRate: decimal(9,4), DueDate: date>")
+    batch = batch.withColumn("Detail", F.struct("Detail.InterestRate", "Detail.DueDate", F.lit(None).cast("decimal(18,2)").alias("EstimatedAmount"), F.lit(None).cast("int").alias("DueDay")))
+    _, debts, _, _ = changes.open_accounts(frame("accounts", []), frame("debts", []), frame("bills", []), batch, "o")
+    assert [(r.DebtID, r.InterestRate, r.MinimumPayment) for r in debts.collect()] == [(1, None, 0)]
