@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
-from tallyspark.operators.changes import Change
-from tallyspark.operators.quality import REQUIRED, UNIQUE
+from tallyspark.functions.allocations import MAP_COL, allocation_check, normalized_allocations, with_allocation_map
+from tallyspark.operators.changes import Change, replace_goal_links, update_by_key
+from tallyspark.operators.quality import REQUIRED, UNIQUE, missing_columns
 
 START, FOREVER = -(2**63), 2**63 - 1
 #: The column of a batch that lists the columns each edit sets.
@@ -95,3 +96,45 @@ def edit_rows(current: DataFrame, edits: DataFrame, table: str, order_col: str)
     new = [F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.v")).otherwise(F.col(c)).cast(current.schema[c].dataType).alias(c)
            if c in columns else F.col(c) for c in current.columns]
     return Change(filled.drop("_empty"), current.join(last, t.key, "left").select(*new), refused.drop("_empty"))
+
+
+def _missing_reason(edits: DataFrame, table: str) -> Column:
+    missing = missing_columns(edits, table)
+    return F.when(F.size(missing) > 0, F.concat(F.lit("required:"), F.array_join(missing, ",")))
+
+
+def _last_accepted(judged: DataFrame, key: str, fields: list[str], order_col: str) -> DataFrame:
+    """The values of each row's last edit that has no ``Reason`` against it."""
+    return (judged.where("Reason is null").groupBy(key).agg(F.max_by(F.struct(*fields), order_col).alias("_edit"))
+            .select(key, "_edit.*"))
+
+
+def edit_revenue(revenue: DataFrame, edits: DataFrame, order_col: str) -> Change:
+    """Replace the values of revenue entries, under the rules for new entries.
+
+    ``edits`` has RevenueID and all values of an entry. An edit without a
+    source, amount or date, or with invalid allocations, changes nothing. A
+    row's last accepted edit counts, with its allocations rewritten to the
+    entries above 0. Edits of unknown rows add none.
+    """
+    fields = [c for c in S.REVENUE.column_names if c != "RevenueID"]
+    reason = F.coalesce(_missing_reason(edits, "revenue"), F.concat(F.lit("allocation:"), allocation_check("Allocations")["Reason"]))
+    judged = with_allocation_map(edits).withColumns({"Reason": reason, "_rewritten": normalized_allocations()}).drop(MAP_COL)
+    rejected = judged.where("Reason is not null").drop("_rewritten")
+    accepted = _last_accepted(judged.withColumn("Allocations", F.col("_rewritten")), "RevenueID", fields, order_col)
+    return Change(accepted, update_by_key(revenue, accepted, "RevenueID", fields), rejected)
+
+
+def edit_goals(goals: DataFrame, links: DataFrame, edits: DataFrame, order_col: str) -> tuple[Change, DataFrame]:
+    """Replace the values of goals together with their links; returns the goals' change and the new links.
+
+    ``edits`` has GoalID, all values of a goal and ``LinkedAccounts``, the
+    accounts to link (NULL or empty: none). An edit without a name or target
+    amount changes neither the goal nor its links. A goal's last accepted edit counts.
+    """
+    fields = [c for c in S.GOALS.column_names if c != "GoalID"]
+    judged = edits.withColumn("Reason", _missing_reason(edits, "goals"))
+    accepted = _last_accepted(judged, "GoalID", [*fields, "LinkedAccounts"], order_col).join(goals.select("GoalID"), "GoalID", "left_semi")
+    new_links = accepted.select("GoalID", F.explode("LinkedAccounts").alias("AccountID"))
+    change = Change(accepted, update_by_key(goals, accepted, "GoalID", fields), judged.where("Reason is not null"))
+    return change, replace_goal_links(links, accepted, new_links)

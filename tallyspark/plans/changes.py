@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import changes as C
-from tallyspark.operators.edits import edit_rows
+from tallyspark.operators.edits import edit_goals, edit_revenue, edit_rows
 from tallyspark.session import configure, run_dir
 from tallyspark.sources.store import LedgerStore
 
@@ -67,6 +67,28 @@ def edit_records(store: LedgerStore, table: str, edits: DataFrame, order_col: st
     return store.read(table)
 
 
+def edit_revenue_entries(store: LedgerStore, edits: DataFrame, order_col: str) -> DataFrame:
+    """Apply edits to revenue entries; returns the whole new table.
+
+    Rejected edits are kept in ``quarantine_revenue_edits`` with a reason.
+    """
+    change = edit_revenue(store.read("revenue"), edits, order_col)
+    store.publish({"revenue": change.table, "quarantine_revenue_edits": change.rejected})
+    return store.read("revenue")
+
+
+def edit_goals_and_links(store: LedgerStore, edits: DataFrame, order_col: str) -> DataFrame:
+    """Apply edits to goals and their links as one version; returns each goal with its ``LinkedAccounts``.
+
+    Rejected edits are kept in ``quarantine_goal_edits`` with a reason.
+    """
+    change, links = edit_goals(store.read("goals"), store.read("goal_account_links"), edits, order_col)
+    store.publish({"goals": change.table, "goal_account_links": links, "quarantine_goal_edits": change.rejected})
+    linked = store.read("goal_account_links").groupBy("GoalID").agg(F.array_sort(F.collect_list("AccountID")).alias("_linked"))
+    return (store.read("goals").join(linked, "GoalID", "left")
+            .withColumn("LinkedAccounts", F.coalesce("_linked", F.array().cast("array<bigint>"))).drop("_linked"))
+
+
 def save_budgets(store: LedgerStore, entries: DataFrame) -> DataFrame:
     """Apply (CategoryID, AmountText) entries to the budget; returns the whole new budget."""
     store.publish({"budget": C.upsert_budgets(store.read("budget"), entries)})

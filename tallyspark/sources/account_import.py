@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
-from tallyspark.functions.money import parse_number
+from tallyspark.functions.money import parse_money, parse_number
 from tallyspark.operators.ordering import assign_ids
 from tallyspark.operators.quality import repeated_values
 
@@ -24,14 +24,20 @@ WHOLE_ID = r"^ *([0-9]+)(\.0*)? *$"
 FRACTIONAL_ID = r"^ *[0-9]+\.[0-9]*[1-9][0-9]* *$"
 
 
-def load_account_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept accounts rows, quarantined lines with SourceFile, LineNumber and Reason)."""
+def load_account_lines(lines: DataFrame, repair: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(kept accounts rows, quarantined lines with SourceFile, LineNumber and Reason).
+
+    With ``repair``, balances may hold dollar signs and commas, and the kept
+    rows say in ``Repaired`` whether theirs did.
+    """
+    repaired = [F.col("Balance").rlike("[$,]").alias("Repaired")] if repair else []
+    extra = ["Repaired"] if repair else []
     parsed = lines.select(
         *LINE_ORDER, "AccountName", "AccountType", "Status",
         F.when(F.col("AccountID").rlike(WHOLE_ID),
                F.regexp_extract("AccountID", WHOLE_ID, 1).try_cast("bigint")).alias("_id"),
         F.col("AccountID").rlike(FRACTIONAL_ID).alias("_bad_id"),
-        parse_number("Balance", S.MONEY).alias("Balance"))
+        parse_money("Balance").alias("Balance") if repair else parse_number("Balance", S.MONEY).alias("Balance"), *repaired)
     reason = (F.when(F.col("_bad_id"), F.lit("bad_id"))
               .when(F.col("Balance").isNull(), F.lit("bad_balance")))
     tagged = parsed.withColumn("Reason", reason)
@@ -53,11 +59,11 @@ def load_account_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     max_parsed = firsts.select(F.coalesce(F.max("_id"), F.lit(0)).cast("long")).scalar()
     no_id = ok.where(F.col("_id").isNull()).drop("_id")
     numbered = assign_ids(no_id, LINE_ORDER, "AccountID", max_parsed)
-    rows = (firsts.select(F.col("_id").alias("AccountID"), *LINE_ORDER, "AccountName", "AccountType", "Balance", "Status")
-            .unionByName(numbered.select("AccountID", *LINE_ORDER, "AccountName", "AccountType", "Balance", "Status")))
+    rows = (firsts.select(F.col("_id").alias("AccountID"), *LINE_ORDER, "AccountName", "AccountType", "Balance", "Status", *extra)
+            .unionByName(numbered.select("AccountID", *LINE_ORDER, "AccountName", "AccountType", "Balance", "Status", *extra)))
     dup_names = repeated_values(rows, "AccountID", "AccountName")
     repeat_name = rows.join(dup_names.select("AccountID"), "AccountID", "left_semi").select(
         *LINE_ORDER, F.lit("repeated_name").alias("Reason"))
-    kept = rows.join(dup_names.select("AccountID"), "AccountID", "left_anti").select(*S.ACCOUNTS.column_names)
+    kept = rows.join(dup_names.select("AccountID"), "AccountID", "left_anti").select(*S.ACCOUNTS.column_names, *extra)
     quarantine = bad.unionByName(repeat_id).unionByName(copies).unionByName(repeat_name)
     return kept, quarantine

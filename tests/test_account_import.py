@@ -5,8 +5,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tallyspark.plans.ingest import account_import_load
+from tallyspark.plans.ingest import ImportRejected, account_import_load, account_import_repair
 from tallyspark.sources.parquet import read_table
+from tallyspark.sources.store import LedgerStore
 
 NUM = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 
@@ -17,14 +18,14 @@ def _money(text):
     return Decimal(text.strip()).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
-def expected_accounts(lines):
+def expected_accounts(lines, repair=False):
     lines = sorted(lines, key=lambda r: (r.SourceFile, r.LineNumber))
     ok = []
     for r in lines:
         aid = r.AccountID
         m = re.fullmatch(r" *([0-9]+)(\.0*)? *", aid or "")
         bad_id = bool(re.fullmatch(r" *[0-9]+\.[0-9]*[1-9][0-9]* *", aid or ""))
-        bal = _money(r.Balance)
+        bal = _money(r.Balance.translate({36: None, 44: None}) if repair and r.Balance else r.Balance)
         if bad_id or bal is None:
             continue
         ok.append((int(m.group(1)) if m else None, r, bal))
@@ -47,7 +48,8 @@ def expected_accounts(lines):
             unnamed.append((i, r, bal))
         elif r.AccountName not in best or i < best[r.AccountName][0]:
             best[r.AccountName] = (i, r, bal)
-    return {(i, r.AccountName, r.AccountType, bal, r.Status) for i, r, bal in list(best.values()) + unnamed}
+    repaired = lambda r: (any(c in r.Balance for c in "$,"),) if repair else ()
+    return {(i, r.AccountName, r.AccountType, bal, r.Status, *repaired(r)) for i, r, bal in list(best.values()) + unnamed}
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -58,6 +60,20 @@ def test_account_import_load(spark, request, which):
     assert got == expected_accounts(lines)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_repaired_balances_load(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {tuple(r) for r in account_import_repair(spark, folder).collect()}
+    assert got == expected_accounts(read_table(spark, folder, "account_import").collect(), repair=True)
+
+
+def test_a_strict_import_leaves_accounts_alone(spark, sf0001, tmp_path):
+    with pytest.raises(ImportRejected):
+        account_import_repair(spark, sf0001, str(tmp_path), strict=True)
+    store = LedgerStore(spark, str(tmp_path), base=sf0001)
+    assert not store.has("accounts") and store.read("quarantine_account_import").count() > 0
+
+
 def test_parse_money_cases(spark):
     rows = [("1234.56",), ("12,345.67",), ("$1,000.00",), ("",), ("-500",), ("1.2e+03",), ("N/A",),
             (" 42.10 ",), ("(250.00)",), ("inf",), ("-",), (".5",), ("0.125",)]
