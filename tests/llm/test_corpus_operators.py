@@ -293,3 +293,9 @@ def test_encoders_forget_long_stretches_and_start_afresh(monkeypatch):
     assert encoder.encode(texts) == first
     plain = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     assert [np.frombuffer(x, "<u4").tolist() for x in first] == [x.ids for x in plain]
+
+
+def test_quotas_of_small_sources_meet_their_targets():
+    sizes = [12] * 6
+    targets = mixing.share_out(sizes, [5, 2, 1, 5, 2, 1], 108, 2)
+    assert all(abs(q - t) <= 1 for q, t in zip(mixing.source_quotas(sizes, targets, 2, 32), targets))
