@@ -119,7 +119,7 @@ def write_training_order(docs: DataFrame, tokenizer_file: str, path: str, key: i
     placed = placed.withColumn("offset", (F.col("slot") - F.col("shard") * shard_records) * 2 * record)
     columns = ["slot", "shard", "offset", "doc_id", "start", "length"]
     shards = max(1, -(-size // shard_records))
-    return stored(placed.select(*columns, "ids").repartition(shards, "shard").sortWithinPartitions("slot")
+    return stored(placed.select(*columns, "ids").repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
                   .mapInArrow(_write(path, record), ", ".join(f"{c} long" for c in columns)), "index")
 
 
