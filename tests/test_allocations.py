@@ -153,3 +153,10 @@ def test_whole_numbers_are_told_by_their_digits(spark):
              "1.25e2": 125, "-7.": -7, ".0": 0, "": None, "x": None, "1e30": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_whole_number("t")).collect()
     assert {r[0]: r[1] for r in rows} == texts
+
+
+def test_filters_on_the_check_bring_no_copies_of_the_parse(spark):
+    rows = spark.createDataFrame([(1, '{"1": 50}'), (2, '{"1": 100}'), (3, None)], "RevenueID long, Allocations string")
+    failing = check_allocations(rows).where("not Valid")
+    assert failing._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2
+    assert [r.RevenueID for r in failing.collect()] == [1]
