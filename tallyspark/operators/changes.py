@@ -232,14 +232,13 @@ def intake_revenue(revenue: DataFrame, batch: DataFrame, order_col: str, floor:
     Accepted entries get RevenueIDs after the current maximum in batch order,
     with Allocations rewritten to the numeric entries above 0 ('{}' if none).
     """
-    chk = allocation_check("Allocations")
-    tagged = (with_allocation_map(batch).withColumn("_alloc_ok", chk["Valid"])
-              .withColumn("_alloc_reason", chk["Reason"]))
-    bad_alloc = tagged.where(~F.col("_alloc_ok")).select(
+    # Stored, so that allocations are parsed once and not for every use of a row.
+    tagged = (with_allocation_map(batch).withColumns({"_alloc_reason": allocation_check("Allocations")["Reason"], "_rewritten": normalized_allocations()})
+              .drop(MAP_COL).checkpoint())
+    bad_alloc = tagged.where("_alloc_reason is not null").select(
         order_col, F.concat(F.lit("allocation:"), F.col("_alloc_reason")).alias("Reason"))
-    ok = (tagged.where(F.col("_alloc_ok"))
-          .withColumn("Allocations", normalized_allocations())
-          .drop("_alloc_ok", "_alloc_reason", MAP_COL))
+    ok = (tagged.where("_alloc_reason is null").withColumn("Allocations", F.col("_rewritten"))
+          .drop("_alloc_reason", "_rewritten"))
     change = append_rows(revenue, ok, "revenue", order_col, floor)
     rejected = change.rejected.select(order_col, "Reason").unionByName(bad_alloc)
     return Change(change.accepted, change.table, batch.join(rejected, order_col))

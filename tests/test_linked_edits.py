@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 from tallyspark import schema as S
 from tallyspark.functions.allocations import with_allocation_list
+from tallyspark.operators.changes import intake_revenue
 from tallyspark.plans import changes as C
 from tallyspark.sources.store import LedgerStore
 
@@ -39,3 +40,16 @@ def test_a_goal_and_its_links_change_as_one_or_not_at_all(spark, tmp_path):
     links = {r.LinkID: (r.GoalID, r.AccountID) for r in store.read("goal_account_links").collect()}
     assert links == {3: (2, 8), 5: (4, 9), 9: (77, 9), 10: (1, 5), 11: (1, 6)}
     assert [r["at"] for r in store.read("quarantine_goal_edits").collect()] == [2]
+
+
+def parses(df):
+    """How often the plan of ``df`` parses JSON."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+
+def test_new_entries_are_parsed_once(spark):
+    """Rows made up for the test."""
+    batch = spark.createDataFrame([(1, "Pay", D(10), DAY, '{"1": 100}'), (2, "Gift", D(5), DAY, '{"1": 50}')], S.REVENUE.struct)
+    change = intake_revenue(batch.limit(0), batch.withColumnRenamed("RevenueID", "at"), "at")
+    assert [parses(change.table), parses(change.rejected)] == [0, 0]
+    assert [r["at"] for r in change.rejected.collect()] == [2]
