@@ -119,7 +119,8 @@ def edit_revenue(revenue: DataFrame, edits: DataFrame, order_col: str) -> Change
     """
     fields = [c for c in S.REVENUE.column_names if c != "RevenueID"]
     reason = F.coalesce(_missing_reason(edits, "revenue"), F.concat(F.lit("allocation:"), allocation_check("Allocations")["Reason"]))
-    judged = with_allocation_map(edits).withColumns({"Reason": reason, "_rewritten": normalized_allocations()}).drop(MAP_COL)
+    # Stored, so that allocations are parsed once and not for every use of an edit.
+    judged = with_allocation_map(edits).withColumns({"Reason": reason, "_rewritten": normalized_allocations()}).drop(MAP_COL).checkpoint()
     rejected = judged.where("Reason is not null").drop("_rewritten")
     accepted = _last_accepted(judged.withColumn("Allocations", F.col("_rewritten")), "RevenueID", fields, order_col)
     return Change(accepted, update_by_key(revenue, accepted, "RevenueID", fields), rejected)

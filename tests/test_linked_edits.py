@@ -3,9 +3,12 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tallyspark import schema as S
 from tallyspark.functions.allocations import with_allocation_list
 from tallyspark.operators.changes import intake_revenue
+from tallyspark.operators.edits import edit_revenue
 from tallyspark.plans import changes as C
 from tallyspark.sources.store import LedgerStore
 
@@ -53,3 +56,11 @@ def test_new_entries_are_parsed_once(spark):
     change = intake_revenue(batch.limit(0), batch.withColumnRenamed("RevenueID", "at"), "at")
     assert [parses(change.table), parses(change.rejected)] == [0, 0]
     assert [r["at"] for r in change.rejected.collect()] == [2]
+
+
+def test_edits_are_parsed_once(spark):
+    """Rows made up for the test."""
+    batch = spark.createDataFrame([(1, "Pay", D(10), DAY, '{"1": 100}'), (2, "Gift", D(5), DAY, '{"1": 50}')], S.REVENUE.struct)
+    change = edit_revenue(batch, batch.withColumn("at", F.col("RevenueID")), "at")
+    assert [parses(change.table), parses(change.rejected)] == [0, 0]
+    assert [r["at"] for r in change.rejected.collect()] == [2]
