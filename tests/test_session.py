@@ -21,3 +21,8 @@ def few_partitions(spark):
 def test_groups_are_dealt_over_many_partitions(few_partitions):
     plan = few_partitions.range(10).groupBy(F.expr("id % 5")).count()._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(" in plan and ", 200)" in plan
+
+
+def test_a_large_table_is_read_in_small_splits(few_partitions, tmp_path):
+    few_partitions.range(0, 5_000_000, 1, 1).select(F.xxhash64("id").alias("x")).write.option("parquet.block.size", 4 << 20).parquet(str(tmp_path / "t"))
+    assert few_partitions.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() > 1
