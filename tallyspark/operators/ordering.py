@@ -26,10 +26,10 @@ def _key(c) -> Column:
 
 def with_ordinal(df: DataFrame, order_by, name: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order_by`` (rows tied on every key get distinct numbers)."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [_key(c) for c in order_by]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a number, Spark fits the ranges to the size of the rows.
+    sizes = [num_partitions] if num_partitions else []
+    ranged = (df.repartitionByRange(*sizes, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
               .checkpoint(eager=True))

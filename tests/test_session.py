@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators.ordering import with_ordinal
 from tallyspark.session import configure
 
 
@@ -26,3 +27,22 @@ def test_groups_are_dealt_over_many_partitions(few_partitions):
 def test_a_large_table_is_read_in_small_splits(few_partitions, tmp_path):
     few_partitions.range(0, 5_000_000, 1, 1).select(F.xxhash64("id").alias("x")).write.option("parquet.block.size", 4 << 20).parquet(str(tmp_path / "t"))
     assert few_partitions.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() > 1
+
+
+def test_numbered_rows_lie_in_ranges_that_fit_their_size(few_partitions):
+    rows = few_partitions.range(100).withColumn("k", -F.col("id"))
+    assert "rangepartitioning(k" in (plan := _shuffled(rows)) and ", 200)" in plan
+    assert [r.n for r in with_ordinal(rows, ["k"], "n").orderBy("k").collect()] == list(range(1, 101))
+
+
+def _shuffled(rows):
+    """The plan of the rows that with_ordinal stores."""
+    seen, plain = [], type(rows).checkpoint
+
+    def checkpoint(df, *args, **kw):
+        seen.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df, *args, **kw)
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(type(rows), "checkpoint", checkpoint)
+        with_ordinal(rows, ["k"], "n")
+    return seen[0]
