@@ -46,3 +46,17 @@ def _shuffled(rows):
         m.setattr(type(rows), "checkpoint", checkpoint)
         with_ordinal(rows, ["k"], "n")
     return seen[0]
+
+
+def test_generated_code_is_small_enough_to_be_compiled(few_partitions):
+    assert int(few_partitions.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_plain_and_odd_fields_parse_alike(spark):
+    from tallyspark import schema as S
+    from tallyspark.sources.csv_files import conform
+
+    rows = [("1", "12.345", "2024-02-29"), ("2", " 12.345 ", "2024-02-30"), ("3", "-.5", "2024-02-29\n"), ("4", "1.2.3", " 2024-02-29"), ("5", "12 ", "0001-01-01")]
+    found = conform(spark.createDataFrame(rows, "PaymentID string, Amount string, PaymentDate string"), S.table("payments").name)
+    found = found.select(F.col("Amount").cast("string"), F.col("PaymentDate").cast("string")).collect()
+    assert [tuple(r) for r in found] == [("12.35", "2024-02-29"), ("12.35", None), ("-0.50", None), (None, None), ("12.00", "0001-01-01")]
