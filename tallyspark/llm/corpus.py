@@ -16,10 +16,13 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back: lost executors then cost no more than a task."""
+def stored(df: DataFrame, name: str, level: int = 3) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back: lost executors then cost no more than a task.
+
+    A higher ``level`` takes less disk and more time.
+    """
     path = f"{run_dir(df.sparkSession, 'llm')}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", level).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

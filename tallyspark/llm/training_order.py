@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,8 @@ from tallyspark.session import run_dir
 
 END_ID = 2
 ROUNDS = 6
+#: Bytes of records that a task holds to deal them to their shards.
+BUNDLE_BYTES = 48 * 2**20
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -63,26 +64,55 @@ def _cut(tokenizer_file: str, record: int, end_id: int):
     return cut
 
 
-def _write(path: str, record: int):
+def _by_shard(slots, shard_records: int):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that go to one shard leave the task together and compressed, which takes less room than row by row."""
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size > BUNDLE_BYTES:
+                yield bundles(held)
+                held, size = [], 0
+        if held:
+            yield bundles(held)
+
+    def bundles(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        slot = slots(rows.column("row").to_numpy())
+        order = np.argsort(slot)
+        rows = rows.drop_columns(["row"]).add_column(0, "slot", pa.array(slot)).take(pa.array(order)).combine_chunks()
+        shards, starts = np.unique(slot[order] // shard_records, return_index=True)
+        packed = [_pack(rows.slice(a, b - a)) for a, b in zip(starts, [*starts[1:], len(slot)])]
+        return pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(packed, pa.binary())], names=["shard", "rows"])
+
+    return deal
+
+
+def _pack(rows: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+        stream.write_table(rows)
+    return out.getvalue().to_pybytes()
+
+
+def _write(path: str, record: int, shard_records: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in the order of their slots. A shard appears under its name once it is whole, also after a retry."""
+        """A task has one shard, which appears under its name once it is whole, also after a retry."""
         store, folder = fs.FileSystem.from_uri(path)
-        shard, file, part = None, None, ""
-
-        def close():
-            if file:
-                file.close()
-                store.move(part, f"{folder}/{shard:06d}.bin")
-
-        for batch in batches:
-            for number, ids in zip(batch.column("shard").to_pylist(), batch.column("ids").to_pylist()):
-                if number != shard:
-                    close()
-                    shard, part = number, f"{folder}/_{uuid.uuid4().hex}"
-                    file = store.open_output_stream(part)
-                file.write(ids.ljust(2 * record, b"\0"))
-            yield batch.drop_columns(["ids"])
-        close()
+        found = [pa.ipc.open_stream(rows).read_all() for batch in batches for rows in batch.column("rows").to_pylist()]
+        if not found:
+            return
+        rows = pa.concat_tables(found).sort_by("slot")
+        slot = rows.column("slot").to_numpy()
+        shard, part = int(slot[0]) // shard_records, f"{folder}/_{uuid.uuid4().hex}"
+        with store.open_output_stream(part) as file:
+            for batch in rows.select(["ids"]).to_batches(max_chunksize=4096):
+                file.write(b"".join(ids.ljust(2 * record, b"\0") for ids in batch.column(0).to_pylist()))
+        store.move(part, f"{folder}/{shard:06d}.bin")
+        index = rows.select(["slot", "doc_id", "start", "length"])
+        index = index.add_column(1, "shard", pa.array(slot // shard_records)).add_column(2, "offset", pa.array(slot % shard_records * 2 * record))
+        yield from index.to_batches()
 
     return write
 
@@ -97,30 +127,26 @@ def write_training_order(docs: DataFrame, tokenizer_file: str, path: str, key: i
     record is filled up with id 0. The result has ``slot``, ``shard``,
     ``offset`` (in bytes), ``doc_id``, ``start`` (the document's ids before
     the record) and ``length``. Null and empty texts give the end id alone;
-    repeated rows are written each.
+    repeated rows are written each. A task holds one shard in memory.
     """
     store, folder = fs.FileSystem.from_uri(path)
     store.create_dir(folder)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _cut(tokenizer_file, record, end_id), "doc_id long, start long, length long, ids binary")
-    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces", level=6)
     # The number of rows of each task, one row for each, turns row ids into numbers without gaps.
     counts = {r[0]: r[1] for r in pieces.groupBy(F.shiftright("row", 33)).count().collect()}
     parts = np.array(sorted(counts), dtype=np.int64)
     before = np.cumsum([0, *(counts[p] for p in parts)])
     size = int(before[-1])
 
-    @F.pandas_udf("long")
-    def slot(rows: pd.Series) -> pd.Series:
-        rows = rows.to_numpy()
-        return pd.Series(permute(before[np.searchsorted(parts, rows >> 33)] + (rows & (2**33 - 1)), size, key))
+    def slots(rows: np.ndarray) -> np.ndarray:
+        return permute(before[np.searchsorted(parts, rows >> 33)] + (rows & (2**33 - 1)), size, key)
 
-    placed = pieces.withColumn("slot", slot("row")).withColumn("shard", F.floor(F.col("slot") / shard_records))
-    placed = placed.withColumn("offset", (F.col("slot") - F.col("shard") * shard_records) * 2 * record)
-    columns = ["slot", "shard", "offset", "doc_id", "start", "length"]
     shards = max(1, -(-size // shard_records))
-    return stored(placed.select(*columns, "ids").repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
-                  .mapInArrow(_write(path, record), ", ".join(f"{c} long" for c in columns)), "index")
+    return stored(pieces.mapInArrow(_by_shard(slots, shard_records), "shard long, rows binary")
+                  .repartitionById(shards, F.col("shard").cast("int"))
+                  .mapInArrow(_write(path, record, shard_records), "slot long, shard long, offset long, doc_id long, start long, length long"), "index")
 
 
 def read_records(path: str, slot: int, record: int = 256, shard_records: int = 65_536) -> Iterator[np.ndarray]:

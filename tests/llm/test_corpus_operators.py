@@ -208,6 +208,17 @@ def test_training_order_round_trip(corpus, tmp_path):
     assert len(resumed) == len(records) - 77 and (resumed[0] == records[77]).all()
 
 
+def test_records_travel_to_their_shards_compressed():
+    """Ids made up for the test, small ones more often, as in texts."""
+    ids = (np.random.default_rng(3).pareto(0.8, (4_000, 256)) * 9).clip(0, 49_000).astype("<u2")
+    longs = [pa.array(np.arange(4_000))] * 4
+    batch = pa.RecordBatch.from_arrays([*longs, pa.array([x.tobytes() for x in ids], pa.binary())], names=["row", "doc_id", "start", "length", "ids"])
+    (dealt,) = training_order._by_shard(lambda rows: training_order.permute(rows, 4_000, 5), 1_000)(iter([batch]))
+    assert dealt.column("shard").to_pylist() == [0, 1, 2, 3] and dealt.nbytes < 0.85 * ids.nbytes
+    slots = [s for rows in dealt.column("rows").to_pylist() for s in pa.ipc.open_stream(rows).read_all().column("slot").to_pylist()]
+    assert slots == list(range(4_000))
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 100, 4097])
 def test_permutation_is_one_to_one(size):
     order = training_order.permute(np.arange(size), size, key=9)
